@@ -16,3 +16,9 @@ def round_half_even_tenths(value: Column) -> Column:
     would give 6.3.
     """
     return F.rint(value * F.lit(10.0)) / F.lit(10.0)
+
+
+def round_tenths_half_even(tenths: Column) -> Column:
+    """A value already counted in tenths, rounded to a whole tenth with
+    halves to even and returned in units: rint(t) / 10."""
+    return F.rint(tenths) / F.lit(10.0)

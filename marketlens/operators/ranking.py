@@ -4,8 +4,13 @@ A window without PARTITION BY (or with a hot partition key) sends every row
 to one task. Here rows are range-partitioned on the sort key instead (Spark
 samples the key to pick boundaries), sorted inside each range, and numbered
 locally; a small table of range sizes, bounded by the number of ranges, gives
-each range its offset. Everything happens in one query, so the range shuffle
-is planned once and read by both the numbering and the size count.
+each range its offset.
+
+The ranged rows are written once as a reliable checkpoint in the shared
+checkpoint folder before the sizes are counted. Range boundaries come from a
+sample, so two separate evaluations could draw different boundaries; reading
+both the sizes and the local numbers from one written copy keeps them
+consistent, and the short lineage survives lost executors.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.workspace import ensure_checkpoint_dir
+
 POSITION = "_position"
 TOTAL = "_total"
 
@@ -35,11 +42,13 @@ def number_rows(
     interchangeable and may swap positions.
     """
     n_ranges = ranges or default_ranges(df)
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n_ranges, *order)
         .sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # monotonically_increasing_id puts the partition index in the upper 31
     # bits and the row's place inside the partition in the lower 33.

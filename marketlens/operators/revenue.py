@@ -76,6 +76,27 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     return m.select("month", to_amount(F.col("revenue_cents")).alias("revenue"), "order_count")
 
 
+def approx_monthly_orders(orders: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Monthly revenue (exact) with a HyperLogLog++ distinct order count.
+
+    Skips the per-order grouping of the orders table that the exact count
+    needs: each order row joins its order's summed lines and the month
+    aggregate keeps a small sketch of order ids. ``rsd`` is the relative
+    standard deviation of the estimate.
+    """
+    dated = orders.where(F.col(PURCHASE).isNotNull()).select(
+        "order_id", F.trunc(PURCHASE, "month").cast("timestamp_ntz").alias("month")
+    )
+    return (
+        dated.join(order_values(items), "order_id")
+        .groupBy("month")
+        .agg(
+            to_amount(F.sum("value_cents")).alias("revenue"),
+            F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_order_count"),
+        )
+    )
+
+
 def _months():
     return Window.orderBy("month")
 

@@ -13,6 +13,11 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return ops.monthly_revenue(t["orders"], t["order_items"])
 
 
+def approx_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = ParquetCatalog(spark, folder)
+    return ops.approx_monthly_orders(t["orders"], t["order_items"])
+
+
 def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = ParquetCatalog(spark, folder)
     return ops.running_revenue(ops.monthly_revenue(t["orders"], t["order_items"]))

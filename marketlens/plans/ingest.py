@@ -72,3 +72,14 @@ SELECT review_id, order_id,
        {_parse_sql('review_answer_timestamp')} AS review_answer_timestamp
 FROM order_reviews
 """
+
+_ISO_ONLY = r"^\d{4}(-\d{1,2}(-\d{1,2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?)?)?$"
+
+COERCE_DATE_COLUMNS_SQL = f"""
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       CASE WHEN regexp_matches(trim(review_creation_date), '{_ISO_ONLY}')
+            THEN TRY_CAST(trim(review_creation_date) AS TIMESTAMP) END AS review_creation_date,
+       CASE WHEN regexp_matches(trim(review_answer_timestamp), '{_ISO_ONLY}')
+            THEN TRY_CAST(trim(review_answer_timestamp) AS TIMESTAMP) END AS review_answer_timestamp
+FROM order_reviews
+"""

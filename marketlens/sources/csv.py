@@ -81,19 +81,15 @@ def bind_schema(raw: DataFrame, schema: Mapping[str, str] | None,
                 column_order: Sequence[str] | None = None) -> DataFrame:
     """Cast declared columns by header name; undeclared ones stay text.
 
-    Declared columns missing from the file are added as NULL of their type,
-    so every table has its full declared shape.
+    Only the file's own columns come out, so the table keeps the export's
+    shape; ``column_order`` may put them in a fixed order.
     """
     schema = dict(schema or {})
     present = list(raw.columns)
     cols = {c: (lenient_cast(F.col(f"`{c}`"), schema[c]) if c in schema else F.col(f"`{c}`")).alias(c)
             for c in present}
-    for name, type_name in schema.items():
-        if name not in cols:
-            cols[name] = F.lit(None).cast(type_name if not type_name.startswith("timestamp")
-                                          else "timestamp_ntz").alias(name)
-    order = list(column_order) if column_order else present + [c for c in schema if c not in present]
-    order += [c for c in cols if c not in order]
+    order = [c for c in (column_order or []) if c in cols]
+    order += [c for c in present if c not in order]
     return raw.select(*[cols[c] for c in order])
 
 

@@ -47,15 +47,21 @@ def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def late_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole training job on a snapshot and return its result row."""
     features = training.feature_rows(ParquetCatalog(spark, folder))
-    return training.train_late_model(spark, features, training.model_dir(spark, folder))
+    out = training.model_dir(spark, folder)
+    result = training.train_late_model(spark, features, out)
+    _TRAINED_HERE.add(out)
+    return result
+
+
+# Snapshot folders trained by this process: scoring jobs reuse the model the
+# process saved rather than one left by an older run.
+_TRAINED_HERE: set[str] = set()
 
 
-def _trained(spark: SparkSession, folder: str) -> str:
-    """Job folder of a finished training run on this snapshot (trains if none)."""
+def trained_model_dir(spark: SparkSession, folder: str) -> str:
+    """Job folder holding a model trained on this snapshot in this process."""
     out = training.model_dir(spark, folder)
-    try:
-        training.training_result(spark, out).collect()
-    except Exception:
+    if out not in _TRAINED_HERE:
         late_model_training(spark, folder)
     return out
 
@@ -75,7 +81,7 @@ def fit_late_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_late(spark: SparkSession, folder: str) -> DataFrame:
     """Score both splits with the saved scaler and model."""
-    out = _trained(spark, folder)
+    out = trained_model_dir(spark, folder)
     if training.training_result(spark, out).first()["status"] != risk.OK:
         return spark.createDataFrame([], "order_id string, order_item_id int, product_id string, "
                                      "seller_id string, split string, is_late int, "
@@ -89,16 +95,29 @@ def predict_late(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    out = _trained(spark, folder)
+    out = trained_model_dir(spark, folder)
     return training.training_result(spark, out).select(
         "accuracy", "recall_late", "baseline_accuracy", "late_rate"
     )
 
 
+SCORE_COLUMNS = ("order_id string, order_item_id int, product_id string, seller_id string, "
+                 "probability double, prediction int")
+
+
+def model_trained(spark: SparkSession, out: str) -> bool:
+    return training.training_result(spark, out).first()["status"] == risk.OK
+
+
 def score_checkout_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Late-risk scores of undelivered order lines, from the saved model."""
+    """Late-risk scores of undelivered order lines, from the saved model.
+
+    Empty when the training job refused to fit a model.
+    """
     t = ParquetCatalog(spark, folder)
-    out = _trained(spark, folder)
+    out = trained_model_dir(spark, folder)
+    if not model_trained(spark, out):
+        return spark.createDataFrame([], SCORE_COLUMNS)
     stats, coefs = training.saved_model(spark, out)
     pending = risk.pending_features(
         t["orders"], t["order_items"], t["sellers"], t["products"], t["customers"]

@@ -31,3 +31,18 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, snapshot, module, name, sql):
     folder = os.path.join(data_root, snapshot)
     assert_same_rows(getattr(module, name)(spark, folder), folder, sql)
+
+
+def test_build_marts_counts_and_rerun(spark, data_root):
+    from marketlens.plans import marts
+
+    folder = os.path.join(data_root, "sf0.01")
+    first = marts.build_marts(spark, folder)
+    assert_same_rows(first, folder, marts.BUILD_MARTS_SQL)
+    root = marts.marts_root(spark, folder)
+    # A rerun commits a new manifest; every mart is replaced whole.
+    marts.build_marts(spark, folder)
+    trend = marts.read_mart(spark, root, "revenue_trend")
+    assert trend.count() == dict(first.collect())["revenue_trend"]
+    committed = marts.committed_manifest(spark, root).collect()
+    assert sorted(r["mart"] for r in committed) == sorted(marts.MART_NAMES)

@@ -76,7 +76,9 @@ def fit_late_model(spark: SparkSession, folder: str) -> DataFrame:
     status = training.training_result(spark, out).first()["status"]
     if status != risk.OK:
         return spark.createDataFrame([], training.COEFFICIENT_SCHEMA)
-    return spark.read.parquet(f"{out}/coefficients")
+    _, coefs = training.saved_model(spark, out)
+    ordered = [(name, coefs[name]) for name in risk.FEATURES + ["intercept"]]
+    return spark.createDataFrame(ordered, training.COEFFICIENT_SCHEMA).coalesce(1)
 
 
 def predict_late(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ class ChangeLog:
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-            return spark.createDataFrame([], schema.add(BATCH, T.LongType()))
+            with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+            return spark.createDataFrame([], with_batch)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Latest row per key (NULL keys form their own group)."""

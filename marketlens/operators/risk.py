@@ -43,7 +43,10 @@ def _item_rows(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     otherwise splits a hot seller or product across tasks (skew join).
     """
     o = orders.select("order_id", "customer_id", PURCHASE, DELIVERED, ESTIMATED)
-    i = items.select("order_id", "order_item_id", "product_id", "seller_id", "freight_value")
+    # An export without line numbers still yields features; the id is NULL.
+    line_no = (F.col("order_item_id") if "order_item_id" in items.columns
+               else F.lit(None).cast("int")).alias("order_item_id")
+    i = items.select("order_id", line_no, "product_id", "seller_id", "freight_value")
     s = sellers.select("seller_id", "seller_zip_code_prefix")
     p = products.select(
         "product_id", "product_weight_g", "product_length_cm",

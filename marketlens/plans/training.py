@@ -3,6 +3,8 @@
 ``train_late_model`` writes everything it produces under its job folder in
 the shared workspace (see ``marketlens.workspace``):
 
+- ``features``: the imputed feature rows, written once so the five-way join
+  runs a single time;
 - ``split``: the feature rows with their train/test mark, written once so
   the fit, the scaler and the scores all read the same split and the plan's
   lineage stays short;
@@ -66,6 +68,7 @@ def train_late_model(spark: SparkSession, features: DataFrame, out_dir: str,
     late_rate. When training is refused the counts are 0, the figures NULL,
     and no model is saved.
     """
+    features = _write(features, f"{out_dir}/features")
     ready = risk.readiness_of(risk.class_counts(features), min_rows).first()
     status = ready["status"]
     result = None

@@ -8,21 +8,36 @@ Parquet snapshot folder gets its own subfolder, keyed by a digest of its path.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
 ROOT_NAME = "marketlens"
 
 
-def workspace_root(spark: SparkSession) -> str:
-    """``<spark.checkpoint.dir>/marketlens``; the setting must be present."""
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder, ``spark.checkpoint.dir``.
+
+    On a cluster the setting must be present. A local-mode session (one
+    machine, where driver and executors share a disk) without it gets a
+    fresh temporary folder, recorded in the session.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (for example "
             "on HDFS or object storage) that every executor can reach"
         )
-    return f"{base.rstrip('/')}/{ROOT_NAME}"
+    base = tempfile.mkdtemp(prefix="marketlens-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    return base
+
+
+def workspace_root(spark: SparkSession) -> str:
+    """``<spark.checkpoint.dir>/marketlens``."""
+    return f"{shared_dir(spark).rstrip('/')}/{ROOT_NAME}"
 
 
 def snapshot_key(folder: str) -> str:
@@ -45,8 +60,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder")
+    base = shared_dir(spark)
     sc.setCheckpointDir(base)
     return base

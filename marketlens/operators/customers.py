@@ -80,7 +80,7 @@ def tier_summary(tiers: DataFrame) -> DataFrame:
         .select(
             "quartile",
             F.concat(F.lit("Tier "), F.col("quartile").cast("string")).alias("tier"),
-            F.try_divide(F.col("_cents").cast("double"), F.col("_n") * F.lit(100)).alias("avg_spent"),
+            F.try_divide(to_amount(F.col("_cents")), F.col("_n").cast("double")).alias("avg_spent"),
         )
         .orderBy("quartile")
     )

@@ -105,3 +105,19 @@ def review_share(pivot: DataFrame) -> DataFrame:
         _share("late").alias("late_pct"),
         _share("on_time").alias("on_time_pct"),
     ).orderBy(F.col("review_score").asc_nulls_last())
+
+
+def seller_late_rate(features: DataFrame) -> DataFrame:
+    """Late-delivery share per seller over the model's line-level rows.
+
+    One row per seller with assessable lines: lines, late_lines, and
+    late_rate = late_lines / lines. Sellers with the most lines and a high
+    share are where a fulfilment review pays most.
+    """
+    return (
+        features.groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("is_late").cast("long")).alias("late_lines"))
+        .select("seller_id", "lines", "late_lines",
+                (F.col("late_lines") / F.col("lines")).alias("late_rate"))
+        .orderBy(F.col("lines").desc(), "seller_id")
+    )

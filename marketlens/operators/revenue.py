@@ -170,6 +170,25 @@ def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def label_categories(categories: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``product_category_name_english`` to per-category rows.
+
+    A left join on the category code: codes without a translation (and the
+    NULL category) keep their rows with a NULL English name. Names are kept
+    exactly as listed, blanks included.
+    """
+    english = names.select(CATEGORY, "product_category_name_english")
+    return categories.join(english, CATEGORY, "left").select(
+        CATEGORY, "product_category_name_english", *[c for c in categories.columns if c != CATEGORY]
+    )
+
+
+def category_revenue_english(items: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:
+    """Category revenue with the English category name, highest first."""
+    labelled = label_categories(category_revenue(items, products), names)
+    return labelled.orderBy(F.col("revenue").desc_nulls_last(), F.col(CATEGORY).asc_nulls_last())
+
+
 def top_categories(categories: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` named categories with the highest revenue (NULL dropped first)."""
     return (

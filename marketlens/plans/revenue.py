@@ -39,6 +39,13 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_revenue(t["order_items"], t["products"])
 
 
+def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
+    t = ParquetCatalog(spark, folder)
+    return ops.category_revenue_english(
+        t["order_items"], t["products"], t["product_category_name_translation"]
+    )
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     t = ParquetCatalog(spark, folder)
     return ops.top_categories(ops.category_revenue(t["order_items"], t["products"]))
@@ -107,6 +114,13 @@ FROM order_items i JOIN products p ON i.product_id = p.product_id
 GROUP BY 1 ORDER BY revenue DESC NULLS LAST
 """
 
+CATEGORY_REVENUE_ENGLISH_SQL = f"""
+SELECT c.product_category_name, n.product_category_name_english, c.revenue
+FROM ({CATEGORY_REVENUE_SQL}) c
+LEFT JOIN category_names n ON c.product_category_name = n.product_category_name
+ORDER BY c.revenue DESC NULLS LAST
+"""
+
 TOP_CATEGORIES_SQL = f"""
 SELECT * FROM ({CATEGORY_REVENUE_SQL}) c
 WHERE product_category_name IS NOT NULL

@@ -15,6 +15,7 @@ CASES = [
     (delivery, "review_distribution", delivery.REVIEW_DISTRIBUTION_SQL),
     (delivery, "review_pivot", delivery.REVIEW_PIVOT_SQL),
     (delivery, "review_share", delivery.REVIEW_SHARE_SQL),
+    (delivery, "seller_late_rate", delivery.SELLER_LATE_RATE_SQL),
     (quality, "order_diagnostics", quality.ORDER_DIAGNOSTICS_SQL),
     (quality, "health_check", quality.HEALTH_CHECK_SQL),
     (quality, "label_balance", quality.LABEL_BALANCE_SQL),

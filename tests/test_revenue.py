@@ -13,6 +13,7 @@ CASES = [
     ("revenue_growth", plans.REVENUE_GROWTH_SQL),
     ("revenue_trend", plans.REVENUE_TREND_SQL),
     ("category_revenue", plans.CATEGORY_REVENUE_SQL),
+    ("category_revenue_english", plans.CATEGORY_REVENUE_ENGLISH_SQL),
     ("top_categories", plans.TOP_CATEGORIES_SQL),
     ("seller_ranking", plans.SELLER_RANKING_SQL),
     ("top_sellers", plans.TOP_SELLERS_SQL),

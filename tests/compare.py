@@ -45,10 +45,16 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _missing(v) -> bool:
+    if v is None or isinstance(v, (str, bytes)) or hasattr(v, "__len__"):
+        return v is None
+    return bool(pd.isna(v))
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, str) and pd.isna(v) if not hasattr(v, "__len__") else False) else v) for v in rec))
+    """Rows as sorted tuples of normalised values (NULL, NaN and NaT alike)."""
+    out = [tuple(None if _missing(v) else _norm(v) for v in rec)
+           for rec in df[columns].itertuples(index=False, name=None)]
     return sorted(out, key=_key)
 
 

@@ -149,40 +149,47 @@ def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42
                      min_rows: int = 10, ranges: int | None = None) -> DataFrame:
     """Seeded train/test split that keeps the late share in both parts.
 
-    ``n_test = ceil(test_size * n)``; when the rarer class has two rows or
+    ``n_test = ceil(test_size * n)``. When the rarer class has two rows or
     more, class 1 gets ``floor(n_test * n1 / n + 0.5)`` test rows and class 0
-    the rest, else any ``n_test`` rows are test. Rows are chosen by a hash of
-    the seed and the row's content, so the same input and seed always give
-    the same split, whatever the partitioning; identical rows are
-    interchangeable. Lines of one order may fall on both sides, which can
-    make test scores optimistic. Adds ``split`` (``train``/``test``); returns
-    no rows unless the readiness status is ``ok``.
+    the rest. Otherwise (the rarer class has a single row) the split is not
+    stratified and that row stays in train, so the model still sees both
+    classes; the ``n_test`` test rows come from the other class. Within a
+    class, rows are chosen by a hash of the seed and the row's content, so
+    the same input and seed always give the same split whatever the
+    partitioning; identical rows are interchangeable. Lines of one order may
+    fall on both sides, which can make test scores optimistic. Adds ``split``
+    (``train``/``test``); returns no rows unless the readiness status is
+    ``ok``.
+
+    Rows are numbered once (by class, then hash); the class counts are read
+    from that numbering, so the input plan is not evaluated again for them.
     """
     frac = Fraction(str(test_size))
-    ready = readiness_of(class_counts(features), min_rows).where(F.col("status") == OK)
+    content = [F.col(c) for c in features.columns]
+    keyed = features.withColumn("_hash", F.xxhash64(F.lit(seed), *content))
+    order = [F.col(LABEL).asc_nulls_first(), F.col("_hash")] + [
+        F.col(c).asc_nulls_first() for c in features.columns
+    ]
+    numbered = number_rows(keyed, order, ranges)
+
+    ready = readiness_of(class_counts(numbered), min_rows).where(F.col("status") == OK)
     n, n1 = F.col("_n"), F.col("_n1")
     n_test = _ceil_times(n, frac)
-    test_late = F.floor((F.lit(2) * n_test * n1 + n) / (F.lit(2) * n)).cast("long")
+    test_late = F.when(
+        F.col("_strat"), F.floor((F.lit(2) * n_test * n1 + n) / (F.lit(2) * n))
+    ).otherwise(F.lit(0)).cast("long")
     plan = ready.select(
         F.col("n_rows").alias("_n"), F.col("n_late").alias("_n1"),
         F.col("can_stratify").alias("_strat"),
     ).select("*", n_test.alias("_n_test"), test_late.alias("_test_late"))
 
-    content = [F.col(c) for c in features.columns]
-    keyed = features.crossJoin(F.broadcast(plan)).withColumn(
-        "_stratum", F.when(F.col("_strat"), F.col(LABEL)).otherwise(F.lit(0))
-    ).withColumn("_hash", F.xxhash64(F.lit(seed), *content))
-    order = [F.col("_stratum"), F.col("_hash")] + [F.col(c).asc_nulls_first() for c in features.columns]
-    numbered = number_rows(keyed, order, ranges)
-
-    # Class 0 (stratum 0) comes first, so class 1's place within its class
-    # is its global place minus the class 0 rows.
+    # Class 0 comes first, so class 1's place within its class is its
+    # global place minus the class 0 rows.
     n0 = F.col("_n") - F.col("_n1")
-    place = F.when(F.col("_stratum") == 1, F.col(POSITION) - n0).otherwise(F.col(POSITION))
-    quota = F.when(~F.col("_strat"), F.col("_n_test")).when(
-        F.col("_stratum") == 1, F.col("_test_late")
-    ).otherwise(F.col("_n_test") - F.col("_test_late"))
-    return numbered.select(
+    late = F.col(LABEL) == 1
+    place = F.when(late, F.col(POSITION) - n0).otherwise(F.col(POSITION))
+    quota = F.when(late, F.col("_test_late")).otherwise(F.col("_n_test") - F.col("_test_late"))
+    return numbered.crossJoin(F.broadcast(plan)).select(
         *features.columns,
         F.when(place <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split"),
     )

@@ -24,7 +24,7 @@ from marketlens.operators import revenue as revenue_ops
 from marketlens.operators import risk
 from marketlens.operators.delivery import is_assessable, late_flag, status_of
 from marketlens.operators.revenue import CATEGORY, PURCHASE
-from marketlens.streaming.sinks import BATCH, ChangeLog, latest_batch
+from marketlens.streaming.sinks import ChangeLog, latest_batch
 
 
 def _values(lines: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def monthly_changes(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def monthly_log(out_dir: str) -> ChangeLog:
-    return ChangeLog(f"{out_dir}/monthly", ["month"])
+    return ChangeLog(f"{out_dir}/monthly", ["month"], MONTHLY_SCHEMA)
 
 
 def current_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def category_changes(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def start_category_revenue(spark: SparkSession, lines: DataFrame, products: DataFrame,
                            out_dir: str, **trigger) -> StreamingQuery:
-    log = ChangeLog(f"{out_dir}/categories", [CATEGORY])
+    log = ChangeLog(f"{out_dir}/categories", [CATEGORY], CATEGORY_SCHEMA)
     return run(category_changes(lines, products), out_dir, log.write, **trigger)
 
 
@@ -187,8 +187,8 @@ def seller_changes(lines: DataFrame, products: DataFrame) -> DataFrame:
 def start_seller_ranking(spark: SparkSession, lines: DataFrame, products: DataFrame,
                          out_dir: str, **trigger) -> StreamingQuery:
     """Keep (category, seller) totals; re-rank whole categories that changed."""
-    totals = ChangeLog(f"{out_dir}/seller_totals", [CATEGORY, "seller_id"])
-    ranks = ChangeLog(f"{out_dir}/seller_ranks", [CATEGORY, "seller_id"])
+    totals = ChangeLog(f"{out_dir}/seller_totals", [CATEGORY, "seller_id"], PAIR_SCHEMA)
+    ranks = _ranks_log(out_dir)
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         totals.write(changes, batch_id)
@@ -202,16 +202,18 @@ def start_seller_ranking(spark: SparkSession, lines: DataFrame, products: DataFr
     return run(seller_changes(lines, products), out_dir, on_batch, **trigger)
 
 
+def _ranks_log(out_dir: str) -> ChangeLog:
+    return ChangeLog(f"{out_dir}/seller_ranks", [CATEGORY, "seller_id"], RANK_SCHEMA)
+
+
 def current_seller_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
-    """For each category, the ranking of the latest batch that republished it."""
-    log = ChangeLog(f"{out_dir}/seller_ranks", [CATEGORY, "seller_id"]).read(spark, RANK_SCHEMA)
-    newest = log.groupBy(CATEGORY).agg(F.max(BATCH).alias("_newest"))
-    keep = log.join(
-        newest,
-        log[CATEGORY].eqNullSafe(newest[CATEGORY]) & (log[BATCH] == newest["_newest"]),
-        "left_semi",
-    )
-    return keep.select(CATEGORY, "seller_id", "total_revenue", "seller_rank")
+    """The latest ranking of every category.
+
+    A category is always republished whole and never loses a seller, so the
+    latest row of each (category, seller) comes from the category's latest
+    republication.
+    """
+    return _ranks_log(out_dir).current(spark, RANK_SCHEMA)
 
 
 # Customer spend -------------------------------------------------------------
@@ -232,7 +234,7 @@ def spend_changes(lines: DataFrame, orders: DataFrame, customers: DataFrame) ->
 
 def start_customer_spend(spark: SparkSession, lines: DataFrame, orders: DataFrame,
                          customers: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
-    log = ChangeLog(f"{out_dir}/spend", ["customer_unique_id"])
+    log = ChangeLog(f"{out_dir}/spend", ["customer_unique_id"], SPEND_SCHEMA)
     return run(spend_changes(lines, orders, customers), out_dir, log.write, **trigger)
 
 
@@ -265,7 +267,7 @@ def review_changes(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def start_review_distribution(spark: SparkSession, reviews: DataFrame, orders: DataFrame,
                               out_dir: str, **trigger) -> StreamingQuery:
-    log = ChangeLog(f"{out_dir}/reviews", ["delivery_status", "review_score"])
+    log = ChangeLog(f"{out_dir}/reviews", ["delivery_status", "review_score"], REVIEW_SCHEMA)
     return run(review_changes(reviews, orders), out_dir, log.write, **trigger)
 
 

@@ -19,28 +19,64 @@ BATCH = "batch"
 
 
 class ChangeLog:
-    """Per-batch rows of changed keys under one folder."""
+    """Per-batch rows of changed keys under one folder.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    ``<path>/batch=<id>`` holds each micro-batch's changed keys. Every
+    ``snapshot_every`` batches the current view is also written to
+    ``<path>/snapshots/upto=<id>`` and a one-row pointer names it; reads then
+    take that snapshot plus only the newer batches, so a long-running stream
+    does not re-read its whole history. The batches are never removed: if
+    the pointer is missing, reads fall back to the full log and stay exact.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType | None = None,
+                 snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
+        self.snapshot_every = snapshot_every
+
+    def _with_batch(self, schema: T.StructType) -> T.StructType:
+        return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        if self.keys and self.schema is not None and self.snapshot_every \
+                and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self.snapshot(df.sparkSession, batch_id)
+
+    def snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the view up to ``batch_id`` and point reads at it."""
+        view = self.current(spark, self.schema, upto=batch_id).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        view.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={batch_id}")
+        pointer = spark.createDataFrame([(batch_id,)], "upto long").coalesce(1)
+        pointer.write.mode("overwrite").parquet(f"{self.path}/snapshots/latest")
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.parquet(f"{self.path}/snapshots/latest").first()
+        except Exception:
+            return None
+        return None if row is None else row["upto"]
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All logged rows with their ``batch``; empty before the first batch."""
         try:
-            return spark.read.parquet(self.path)
+            return spark.read.option("basePath", self.path).parquet(f"{self.path}/{BATCH}=*")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-            with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-            return spark.createDataFrame([], with_batch)
+            return spark.createDataFrame([], self._with_batch(schema))
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    def current(self, spark: SparkSession, schema: T.StructType, upto: int | None = None) -> DataFrame:
         """Latest row per key (NULL keys form their own group)."""
         log = self.read(spark, schema)
+        if upto is not None:
+            log = log.where(F.col(BATCH) <= upto)
+        base = self._latest_snapshot(spark) if self.keys else None
+        if base is not None and (upto is None or base <= upto):
+            snap = spark.read.parquet(f"{self.path}/snapshots/upto={base}")
+            log = snap.select(*log.columns).unionByName(log.where(F.col(BATCH) > base))
         values = [c for c in schema.fieldNames() if c not in self.keys]
         if not values:
             return log.select(*self.keys).distinct()

@@ -103,6 +103,7 @@ def test_split_counts_are_exact_and_complete(spark):
     # One late row: not stratified, still ceil(0.2 n) test rows.
     one = risk.stratified_split(_labels(spark, [1] + [0] * 99))
     assert one.where(F.col("split") == "test").count() == 20
+    assert one.where(F.col("is_late") == 1).first()["split"] == "train"
 
 
 def test_split_repeats_under_repartitioning(spark):

@@ -43,6 +43,19 @@ def _arrive(paths, inbox, upto):
                     os.link(os.path.join(path, name), target)
 
 
+@pytest.fixture(autouse=True)
+def snapshot_every_batch(monkeypatch):
+    """Snapshot the change logs after every batch, to exercise that path."""
+    from marketlens.streaming import sinks
+
+    original = sinks.ChangeLog.__init__
+
+    def init(self, path, keys, schema=None, snapshot_every=50):
+        original(self, path, keys, schema, 1)
+
+    monkeypatch.setattr(sinks.ChangeLog, "__init__", init)
+
+
 @pytest.fixture()
 def setting(spark, medium, scratch_dir):
     t = ParquetCatalog(spark, medium)

@@ -118,3 +118,19 @@ def rank_within(
             (joined["_tie_first"] - firsts["_group_first"] + F.lit(1)).alias("_rank"),
         )
     )
+
+
+def hash_range(hash_col: Column, bits: int) -> Column:
+    """Top ``bits`` bits of a 64-bit hash, in the hash's signed order.
+
+    Flipping the sign bit maps signed order onto unsigned order; the top bits
+    then cut the hash space into 2^bits equal ranges. A uniform hash spreads
+    rows evenly over them, so the boundaries need no sample.
+    """
+    unsigned = hash_col.bitwiseXOR(F.lit(-(2 ** 63)).cast("long"))
+    return F.shiftrightunsigned(unsigned, 64 - bits).cast("long")
+
+
+def range_bits(df: DataFrame) -> int:
+    """Bits giving at least as many hash ranges as shuffle partitions."""
+    return max(1, (default_ranges(df) - 1).bit_length())

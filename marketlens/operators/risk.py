@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.delivery import DELIVERED, ESTIMATED, is_assessable, late_flag
-from marketlens.operators.ranking import POSITION, number_rows
+from marketlens.operators.ranking import hash_range, range_bits
 from marketlens.operators.revenue import PURCHASE
 
 # Model inputs, in the order the coefficients are reported.
@@ -146,7 +146,7 @@ def _ceil_times(n: Column, fraction: Fraction) -> Column:
 
 
 def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42,
-                     min_rows: int = 10, ranges: int | None = None) -> DataFrame:
+                     min_rows: int = 10, chunk_rows: int = 100_000) -> DataFrame:
     """Seeded train/test split that keeps the late share in both parts.
 
     ``n_test = ceil(test_size * n)``. When the rarer class has two rows or
@@ -154,44 +154,69 @@ def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42
     the rest. Otherwise (the rarer class has a single row) the split is not
     stratified and that row stays in train, so the model still sees both
     classes; the ``n_test`` test rows come from the other class. Within a
-    class, rows are chosen by a hash of the seed and the row's content, so
-    the same input and seed always give the same split whatever the
-    partitioning; identical rows are interchangeable. Lines of one order may
-    fall on both sides, which can make test scores optimistic. Adds ``split``
-    (``train``/``test``); returns no rows unless the readiness status is
-    ``ok``.
-
-    Rows are numbered once (by class, then hash); the class counts are read
-    from that numbering, so the input plan is not evaluated again for them.
+    class, rows take their order from a hash of the seed and the row's
+    content, so the same input and seed always give the same split whatever
+    the partitioning; identical rows are interchangeable. Lines of one order
+    may fall on both sides, which can make test scores optimistic. Adds
+    ``split`` (``train``/``test``); returns no rows unless the readiness
+    status is ``ok``.
+
+    Plan: identical rows collapse into one row with a copy count (combined
+    map-side, so a group of copies holding much of the data costs one row per
+    task), big groups are cut into chunks of at most ``chunk_rows`` copies,
+    and every chunk gets a block of positions from a running count inside
+    fixed hash ranges plus the counts of earlier ranges. Chunks expand back
+    into rows in whichever task holds them. No step samples, collects or
+    sends a whole group to one task, and the plan stays lazy.
     """
+    cols = features.columns
     frac = Fraction(str(test_size))
-    content = [F.col(c) for c in features.columns]
-    keyed = features.withColumn("_hash", F.xxhash64(F.lit(seed), *content))
-    order = [F.col(LABEL).asc_nulls_first(), F.col("_hash")] + [
-        F.col(c).asc_nulls_first() for c in features.columns
-    ]
-    numbered = number_rows(keyed, order, ranges)
+    grouped = features.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    n_chunks = F.floor((F.col("_m") - F.lit(1)) / F.lit(chunk_rows)).cast("long")
+    chunks = grouped.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks))).withColumn(
+        "_w", F.least(F.lit(chunk_rows).cast("long"), F.col("_m") - F.col("_chunk") * F.lit(chunk_rows))
+    )
+
+    bits = range_bits(features)
+    keyed = chunks.withColumn("_hash", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])).withColumn(
+        "_range", F.col(LABEL).cast("long") * F.lit(2 ** bits) + hash_range(F.col("_hash"), bits)
+    )
+    order = [F.col("_hash")] + [F.col(c).asc_nulls_first() for c in cols] + [F.col("_chunk")]
+    upto = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = keyed.withColumn("_run", F.sum("_w").over(upto))
 
-    ready = readiness_of(class_counts(numbered), min_rows).where(F.col("status") == OK)
+    sizes = keyed.groupBy("_range", LABEL).agg(F.sum("_w").alias("_size"))
+    before = Window.partitionBy(LABEL).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+
+    counts = sizes.agg(
+        F.sum("_size").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col(LABEL) == 1, F.col("_size"))), F.lit(0)).alias("n_late"),
+    )
+    ready = readiness_of(counts.select(F.col("n_rows").cast("long"), F.col("n_late").cast("long")),
+                         min_rows).where(F.col("status") == OK)
     n, n1 = F.col("_n"), F.col("_n1")
     n_test = _ceil_times(n, frac)
     test_late = F.when(
         F.col("_strat"), F.floor((F.lit(2) * n_test * n1 + n) / (F.lit(2) * n))
     ).otherwise(F.lit(0)).cast("long")
     plan = ready.select(
-        F.col("n_rows").alias("_n"), F.col("n_late").alias("_n1"),
-        F.col("can_stratify").alias("_strat"),
+        F.col("n_rows").alias("_n"), F.col("n_late").alias("_n1"), F.col("can_stratify").alias("_strat"),
     ).select("*", n_test.alias("_n_test"), test_late.alias("_test_late"))
 
-    # Class 0 comes first, so class 1's place within its class is its
-    # global place minus the class 0 rows.
-    n0 = F.col("_n") - F.col("_n1")
+    # Positions count within each class: the chunk covers places
+    # (last - _w, last], and the first ``quota`` places of a class are test.
+    last = F.col("_offset") + F.col("_run")
     late = F.col(LABEL) == 1
-    place = F.when(late, F.col(POSITION) - n0).otherwise(F.col(POSITION))
     quota = F.when(late, F.col("_test_late")).otherwise(F.col("_n_test") - F.col("_test_late"))
-    return numbered.crossJoin(F.broadcast(plan)).select(
-        *features.columns,
-        F.when(place <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+    test_copies = F.least(F.greatest(quota - (last - F.col("_w")), F.lit(0)), F.col("_w"))
+    placed = (
+        running.join(F.broadcast(offsets), "_range")
+        .crossJoin(F.broadcast(plan))
+        .select(*cols, "_w", test_copies.alias("_k"))
+    )
+    return placed.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_w")))).select(
+        *cols, F.when(F.col("_i") <= F.col("_k"), F.lit("test")).otherwise(F.lit("train")).alias("split")
     )
 
 

@@ -159,3 +159,19 @@ def test_scoring_uses_saved_model(spark, medium):
     assert scores.columns == ["order_id", "order_item_id", "product_id", "seller_id", "probability", "prediction"]
     bad = scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count()
     assert bad == 0 and scores.count() > 0
+
+
+def test_split_with_a_huge_group_of_copies(spark):
+    # Made-up rows: one row copied 250 times among 50 distinct rows.
+    base = [(f"o{i}", i, float(i % 7), int(i % 5 == 0)) for i in range(50)]
+    rows = base + [("hot", 0, 1.0, 0)] * 250
+    df = spark.createDataFrame(rows, "order_id string, order_item_id int, freight_value double, is_late int")
+    split = risk.stratified_split(df, chunk_rows=7)
+    assert split.count() == 300
+    counts = {(r["split"], r["is_late"]): r["count"] for r in split.groupBy("split", "is_late").count().collect()}
+    n_test = 60
+    test_late = (2 * n_test * 10 + 300) // 600
+    assert counts[("test", 1)] == test_late and counts[("test", 0)] == n_test - test_late
+    assert split.where(F.col("order_id") == "hot").count() == 250
+    again = risk.stratified_split(df.repartition(3), chunk_rows=7)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))

@@ -5,7 +5,7 @@
     python -m marketlens seller_ranking /data/snapshot --output /data/out/seller_ranking
 
 Without ``--output`` the first rows are shown; with it the result is
-written as Parquet. Pass Spark settings with ``--conf key=value``.
+written as Parquet to that new path (an existing path is refused). Pass Spark settings with ``--conf key=value``.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     result = JOBS[args.job](spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

@@ -11,8 +11,6 @@ their file listings when opened, so they share one input snapshot.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +19,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators import customers, delivery, quality, revenue, risk
 from marketlens.sources.tables import ParquetCatalog
-from marketlens.workspace import job_dir
+from marketlens.workspace import job_dir, new_run_id
 
 MART_NAMES = [
     "revenue_trend", "category_revenue", "seller_ranking", "spend_tiers",
@@ -52,10 +50,6 @@ def mart_builders(t: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFram
     }
 
 
-def new_run_id() -> str:
-    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-
-
 def write_marts(spark: SparkSession, t: Mapping[str, DataFrame], root: str,
                 names: list[str] | None = None) -> DataFrame:
     """Write the marts of one run and commit them; return (mart, row_count)."""

@@ -89,7 +89,7 @@ def predict_late(spark: SparkSession, folder: str) -> DataFrame:
                                      "seller_id string, split string, is_late int, "
                                      "probability double, prediction int")
     stats, coefs = training.saved_model(spark, out)
-    split = spark.read.parquet(f"{out}/split")
+    split = training.saved_split(spark, out)
     scaled = risk.apply_scaler(split, stats)
     return risk.predict_late(
         scaled, coefs, keep=risk.IDS + ["split", risk.LABEL, "probability", "prediction"]

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, quality, report, risk
-from marketlens.plans.marts import new_run_id, write_marts
+from marketlens.plans.marts import write_marts
+from marketlens.workspace import new_run_id
 from marketlens.plans.training import train_late_model
 from marketlens.sources.catalog import load_catalog
 

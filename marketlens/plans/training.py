@@ -1,7 +1,10 @@
 """The late-delivery model as a job: train, evaluate, persist, score.
 
-``train_late_model`` writes everything it produces under its job folder in
-the shared workspace (see ``marketlens.workspace``):
+``train_late_model`` writes everything one run produces to a new folder
+``<job folder>/run=<id>`` in the shared workspace (see
+``marketlens.workspace``), and last a marker ``<job folder>/commits/run=<id>``;
+readers take the newest committed run, so a run stopped part-way is never
+read and nothing earlier is overwritten:
 
 - ``features``: the imputed feature rows, written once so the five-way join
   runs a single time;
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import risk
-from marketlens.workspace import job_dir
+from marketlens.workspace import job_dir, new_run_id
 
 JOB = "late_model"
 
@@ -53,11 +56,11 @@ def feature_rows(t) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def train_late_model(spark: SparkSession, features: DataFrame, out_dir: str,
+def train_late_model(spark: SparkSession, features: DataFrame, job_folder: str,
                      test_size: float = 0.2, seed: int = 42, min_rows: int = 10,
                      max_iter: int = 5000, tol: float = 1e-9) -> DataFrame:
     """Guard, split, scale, fit, evaluate and persist; return the result row.
@@ -68,6 +71,8 @@ def train_late_model(spark: SparkSession, features: DataFrame, out_dir: str,
     late_rate. When training is refused the counts are 0, the figures NULL,
     and no model is saved.
     """
+    run_id = new_run_id()
+    out_dir = f"{job_folder}/run={run_id}"
     features = _write(features, f"{out_dir}/features")
     ready = risk.readiness_of(risk.class_counts(features), min_rows).first()
     status = ready["status"]
@@ -93,7 +98,7 @@ def train_late_model(spark: SparkSession, features: DataFrame, out_dir: str,
                 model = risk.fit_logistic(train, n_train, max_iter=max_iter, tol=tol)
             finally:
                 train.unpersist()
-            model.write().overwrite().save(f"{out_dir}/model")
+            model.write().save(f"{out_dir}/model")
             coefs = risk.coefficient_rows(model)
             _write(spark.createDataFrame(coefs, COEFFICIENT_SCHEMA), f"{out_dir}/coefficients")
             scored = risk.predict_late(scaled, dict(coefs))
@@ -102,25 +107,43 @@ def train_late_model(spark: SparkSession, features: DataFrame, out_dir: str,
                       metrics["baseline_accuracy"], metrics["late_rate"])
     if result is None:
         result = (status, 0, 0, None, None, None, None)
-    return _write(spark.createDataFrame([result], RESULT_SCHEMA).coalesce(1), f"{out_dir}/metrics")
+    metrics = _write(spark.createDataFrame([result], RESULT_SCHEMA).coalesce(1), f"{out_dir}/metrics")
+    commit = spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
+    commit.write.mode("errorifexists").parquet(f"{job_folder}/commits/run={run_id}")
+    return metrics
 
 
-def saved_model(spark: SparkSession, out_dir: str):
-    """(scaler statistics, coefficients by name) saved by ``train_late_model``.
+def committed_run(spark: SparkSession, job_folder: str) -> str:
+    """Folder of the newest committed training run; raises when none."""
+    newest = spark.read.parquet(f"{job_folder}/commits").agg(F.max("run_id")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no committed training run under {job_folder}")
+    return f"{job_folder}/run={newest}"
 
-    Reads the persisted MLlib model and scaler table; raises when the last
-    training run did not produce a model.
+
+def saved_model(spark: SparkSession, job_folder: str):
+    """(scaler statistics, coefficients by name) of the newest committed run.
+
+    Reads the persisted MLlib model and scaler table; raises when that run
+    did not produce a model.
     """
     from pyspark.ml.classification import LogisticRegressionModel
 
+    out_dir = committed_run(spark, job_folder)
     model = LogisticRegressionModel.load(f"{out_dir}/model")
     stats = risk.collect_stats(spark.read.parquet(f"{out_dir}/scaler"))
     coefs = dict(risk.coefficient_rows(model))
     return stats, coefs
 
 
-def training_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/metrics")
+def training_result(spark: SparkSession, job_folder: str) -> DataFrame:
+    """The result row of the newest committed training run."""
+    return spark.read.parquet(f"{committed_run(spark, job_folder)}/metrics")
+
+
+def saved_split(spark: SparkSession, job_folder: str) -> DataFrame:
+    """The split rows of the newest committed training run."""
+    return spark.read.parquet(f"{committed_run(spark, job_folder)}/split")
 
 
 def model_dir(spark: SparkSession, folder: str) -> str:

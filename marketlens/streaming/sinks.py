@@ -23,10 +23,12 @@ class ChangeLog:
 
     ``<path>/batch=<id>`` holds each micro-batch's changed keys. Every
     ``snapshot_every`` batches the current view is also written to
-    ``<path>/snapshots/upto=<id>`` and a one-row pointer names it; reads then
-    take that snapshot plus only the newer batches, so a long-running stream
-    does not re-read its whole history. The batches are never removed: if
-    the pointer is missing, reads fall back to the full log and stay exact.
+    ``<path>/snapshots/data/upto=<id>``, then a one-row marker to
+    ``<path>/snapshots/done/upto=<id>``; reads take the newest marked
+    snapshot plus only the newer batches, so a long-running stream does not
+    re-read its whole history. Nothing is removed: without a marker, reads
+    use the full log and stay exact. Only a replayed batch (after a restart)
+    rewrites the folders that same batch wrote before.
     """
 
     def __init__(self, path: str, keys: Sequence[str], schema: T.StructType | None = None,
@@ -48,16 +50,16 @@ class ChangeLog:
     def snapshot(self, spark: SparkSession, batch_id: int) -> None:
         """Write the view up to ``batch_id`` and point reads at it."""
         view = self.current(spark, self.schema, upto=batch_id).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        view.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={batch_id}")
-        pointer = spark.createDataFrame([(batch_id,)], "upto long").coalesce(1)
-        pointer.write.mode("overwrite").parquet(f"{self.path}/snapshots/latest")
+        view.write.mode("overwrite").parquet(f"{self.path}/snapshots/data/upto={batch_id}")
+        marker = spark.createDataFrame([(batch_id,)], "snapshot long").coalesce(1)
+        marker.write.mode("overwrite").parquet(f"{self.path}/snapshots/done/upto={batch_id}")
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
         try:
-            row = spark.read.parquet(f"{self.path}/snapshots/latest").first()
+            row = spark.read.parquet(f"{self.path}/snapshots/done").agg(F.max("snapshot")).first()
         except Exception:
             return None
-        return None if row is None else row["upto"]
+        return None if row is None else row[0]
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All logged rows with their ``batch``; empty before the first batch."""
@@ -75,7 +77,7 @@ class ChangeLog:
             log = log.where(F.col(BATCH) <= upto)
         base = self._latest_snapshot(spark) if self.keys else None
         if base is not None and (upto is None or base <= upto):
-            snap = spark.read.parquet(f"{self.path}/snapshots/upto={base}")
+            snap = spark.read.parquet(f"{self.path}/snapshots/data/upto={base}")
             log = snap.select(*log.columns).unionByName(log.where(F.col(BATCH) > base))
         values = [c for c in schema.fieldNames() if c not in self.keys]
         if not values:

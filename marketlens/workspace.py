@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = shared_dir(spark)
     sc.setCheckpointDir(base)
     return base
+
+
+def new_run_id() -> str:
+    """Sortable id of one job run: UTC time, then a random suffix."""
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"

@@ -54,7 +54,7 @@ def test_fit_matches_newton_on_snapshot(spark, medium):
     model_plans.late_model_training(spark, medium)
     out = training.model_dir(spark, medium)
     stats, coefs = training.saved_model(spark, out)
-    split = spark.read.parquet(f"{out}/split")
+    split = training.saved_split(spark, out)
     train = risk.apply_scaler(split, stats).where(F.col("split") == "train").toPandas()
     x = train[risk.FEATURES].to_numpy()
     y = train["is_late"].to_numpy()

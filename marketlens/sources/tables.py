@@ -9,6 +9,7 @@ stored under other file names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Catalog name -> Parquet file stem inside a snapshot folder.
 PARQUET_FILES = {
@@ -28,9 +29,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{PARQUET_FILES[name]}.parquet"
 
 
+# Schemas of snapshot tables already opened in this process, by path. A
+# snapshot is written once and then only read, so its schema is read from
+# the Parquet footers on first use only; files are still listed every time.
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one catalog table of a Parquet snapshot folder (lazy scan)."""
-    return spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    schema = _SCHEMAS.get(path)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 class ParquetCatalog:

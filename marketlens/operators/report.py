@@ -54,14 +54,15 @@ def kpis(orders: DataFrame, items: DataFrame, reviews: DataFrame, features: Data
 
 
 def approx_kpis(orders: DataFrame, items: DataFrame, reviews: DataFrame, features: DataFrame,
-                min_rows: int = 10, rsd: float = 0.005) -> DataFrame:
-    """KPIs with the distinct order count estimated by HyperLogLog++.
+                min_rows: int = 10, lg_k: int = 16) -> DataFrame:
+    """KPIs with the distinct order count estimated by a HyperLogLog sketch.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.005 keeps
-    it well within 2% while the sketch stays a few kilobytes per task.
+    The sketch (Apache DataSketches, 2^``lg_k`` buckets) is built per task
+    and merged, instead of shuffling every order id; 16 gives about 0.4%
+    relative error, far inside 2%, in a 32 KB sketch.
     """
     orders_n = orders.agg(
-        F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_total_orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).cast("long").alias("approx_total_orders")
     )
     return (
         total_revenue(orders, items)

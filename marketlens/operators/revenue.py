@@ -76,13 +76,14 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     return m.select("month", to_amount(F.col("revenue_cents")).alias("revenue"), "order_count")
 
 
-def approx_monthly_orders(orders: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Monthly revenue (exact) with a HyperLogLog++ distinct order count.
+def approx_monthly_orders(orders: DataFrame, items: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Monthly revenue (exact) with an estimated distinct order count.
 
     Skips the per-order grouping of the orders table that the exact count
     needs: each order row joins its order's summed lines and the month
-    aggregate keeps a small sketch of order ids. ``rsd`` is the relative
-    standard deviation of the estimate.
+    aggregate keeps a HyperLogLog sketch of order ids (Apache DataSketches,
+    2^``lg_k`` buckets; 14 gives about 0.8% relative error and is exact for
+    small months). Sketches are compact binaries, merged map-side.
     """
     dated = orders.where(F.col(PURCHASE).isNotNull()).select(
         "order_id", F.trunc(PURCHASE, "month").cast("timestamp_ntz").alias("month")
@@ -92,7 +93,7 @@ def approx_monthly_orders(orders: DataFrame, items: DataFrame, rsd: float = 0.01
         .groupBy("month")
         .agg(
             to_amount(F.sum("value_cents")).alias("revenue"),
-            F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_order_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).cast("long").alias("approx_order_count"),
         )
     )
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketlens.plans import customers, delivery, model, quality, report
+from marketlens.plans import customers, delivery, model, quality, report, revenue
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -47,3 +47,25 @@ def test_build_marts_counts_and_rerun(spark, data_root):
     assert trend.count() == dict(first.collect())["revenue_trend"]
     committed = marts.committed_manifest(spark, root).collect()
     assert sorted(r["mart"] for r in committed) == sorted(marts.MART_NAMES)
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_approximate_figures_within_bounds(spark, data_root, snapshot):
+    folder = os.path.join(data_root, snapshot)
+    exact = {r["month"]: r["order_count"] for r in revenue.monthly_revenue(spark, folder).collect()}
+    for r in revenue.approx_monthly_orders(spark, folder).collect():
+        n = exact[r["month"]]
+        assert abs(r["approx_order_count"] - n) <= max(2, 0.05 * n)
+    k = report.kpis(spark, folder).first()
+    a = report.approx_kpis(spark, folder).first()
+    assert abs(a["approx_total_orders"] - k["total_orders"]) <= 0.02 * k["total_orders"]
+    assert (a["total_revenue"], a["late_rate"], a["avg_review"]) == (k["total_revenue"], k["late_rate"], k["avg_review"])
+    cuts = customers.approx_spend_tiers(spark, folder).collect()
+    spend = sorted((r["total_spent"] for r in customers.customer_spend(spark, folder).collect()
+                    if r["total_spent"] is not None), reverse=True)
+    n = len(spend)
+    for row in cuts:
+        target = -(-row["quartile"] * n // 4)
+        slack = max(1, int(0.01 * n))
+        window = spend[max(0, target - 1 - slack): target + slack]
+        assert row["cut_spent"] in window

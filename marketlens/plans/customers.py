@@ -13,18 +13,22 @@ def _spend(t) -> DataFrame:
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime line value per person, over all of their customer records."""
     return _spend(ParquetCatalog(spark, folder))
 
 
 def spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """People in four equal-count spend tiers, tier 1 spending most."""
     return ops.spend_tiers(_spend(ParquetCatalog(spark, folder)))
 
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Average lifetime spend per tier, labelled Tier 1 to Tier 4."""
     return ops.tier_summary(ops.spend_tiers(_spend(ParquetCatalog(spark, folder))))
 
 
 def approx_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate spend at the cuts between tiers, from one sketch."""
     return ops.approx_spend_tiers(_spend(ParquetCatalog(spark, folder)))
 
 

@@ -14,22 +14,27 @@ def _distribution(t) -> DataFrame:
 
 
 def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each assessable order flagged late or on time."""
     return ops.delivery_status(ParquetCatalog(spark, folder)["orders"])
 
 
 def review_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count per delivery status and review score."""
     return _distribution(ParquetCatalog(spark, folder))
 
 
 def review_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Score-by-status review count matrix, empty cells zero."""
     return ops.review_pivot(_distribution(ParquetCatalog(spark, folder)))
 
 
 def review_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each score within late and within on-time deliveries."""
     return ops.review_share(ops.review_pivot(_distribution(ParquetCatalog(spark, folder))))
 
 
 def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivery share and line count per seller."""
     t = ParquetCatalog(spark, folder)
     features = risk.delivery_features(
         t["orders"], t["order_items"], t["sellers"], t["products"], t["customers"]

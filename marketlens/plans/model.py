@@ -18,6 +18,7 @@ from marketlens.sources.tables import ParquetCatalog
 
 
 def delivery_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-level late-delivery features of assessable orders."""
     t = ParquetCatalog(spark, folder)
     return risk.delivery_features(
         t["orders"], t["order_items"], t["sellers"], t["products"], t["customers"]
@@ -25,22 +26,27 @@ def delivery_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature rows with every feature a number, missing values 0."""
     return training.feature_rows(ParquetCatalog(spark, folder))
 
 
 def training_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the model may be trained, and whether to stratify."""
     return risk.training_readiness(training.feature_rows(ParquetCatalog(spark, folder)))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature rows with a seeded, stratified train/test mark."""
     return risk.stratified_split(training.feature_rows(ParquetCatalog(spark, folder)))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Split feature rows z-scored with training statistics."""
     return risk.standardize_features(stratified_split(spark, folder))
 
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy of always predicting the training majority."""
     return risk.majority_baseline(stratified_split(spark, folder))
 
 
@@ -97,6 +103,7 @@ def predict_late(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, late recall, baseline and late rate of the saved model."""
     out = trained_model_dir(spark, folder)
     return training.training_result(spark, out).select(
         "accuracy", "recall_late", "baseline_accuracy", "late_rate"

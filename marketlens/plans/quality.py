@@ -10,15 +10,18 @@ from marketlens.sources.tables import ParquetCatalog
 
 
 def order_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the orders table and non-NULL counts of its key dates."""
     return ops.order_diagnostics(ParquetCatalog(spark, folder)["orders"])
 
 
 def health_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Order diagnostics with missing-date fractions and the unhealthy flag."""
     t = ParquetCatalog(spark, folder)
     return ops.health_check(t["orders"], t["order_items"])
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Model feature rows per late/on-time class, with the total."""
     return ops.label_balance(feature_rows(ParquetCatalog(spark, folder)))
 
 

@@ -12,11 +12,13 @@ from marketlens.sources.tables import ParquetCatalog
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue, total orders, late rate and average review, as one row."""
     t = ParquetCatalog(spark, folder)
     return report.kpis(t["orders"], t["order_items"], t["order_reviews"], feature_rows(t))
 
 
 def approx_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPIs with a sketch-estimated total order count."""
     t = ParquetCatalog(spark, folder)
     return report.approx_kpis(t["orders"], t["order_items"], t["order_reviews"], feature_rows(t))
 

@@ -9,37 +9,44 @@ from marketlens.sources.tables import ParquetCatalog
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and distinct order count per purchase month."""
     t = ParquetCatalog(spark, folder)
     return ops.monthly_revenue(t["orders"], t["order_items"])
 
 
 def approx_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with a sketch-estimated distinct order count."""
     t = ParquetCatalog(spark, folder)
     return ops.approx_monthly_orders(t["orders"], t["order_items"])
 
 
 def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with the cumulative total in month order."""
     t = ParquetCatalog(spark, folder)
     return ops.running_revenue(ops.monthly_revenue(t["orders"], t["order_items"]))
 
 
 def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with month-over-month growth, withheld for thin months."""
     t = ParquetCatalog(spark, folder)
     monthly = ops.monthly_revenue(t["orders"], t["order_items"])
     return ops.revenue_growth(monthly)
 
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline series: YYYY-MM month, revenue, orders, running total, growth."""
     t = ParquetCatalog(spark, folder)
     return ops.revenue_trend(t["orders"], t["order_items"])
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Line value per product category, highest first; unknown category kept."""
     t = ParquetCatalog(spark, folder)
     return ops.category_revenue(t["order_items"], t["products"])
 
 
 def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
+    """Category revenue with the English category names."""
     t = ParquetCatalog(spark, folder)
     return ops.category_revenue_english(
         t["order_items"], t["products"], t["product_category_name_translation"]
@@ -47,21 +54,25 @@ def category_revenue_english(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten named categories with the highest revenue."""
     t = ParquetCatalog(spark, folder)
     return ops.top_categories(ops.category_revenue(t["order_items"], t["products"]))
 
 
 def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller ranked inside each category by line value."""
     t = ParquetCatalog(spark, folder)
     return ops.seller_ranking(t["order_items"], t["products"])
 
 
 def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten ranked sellers of every named category, with labels."""
     t = ParquetCatalog(spark, folder)
     return ops.top_sellers(ops.seller_ranking(t["order_items"], t["products"]))
 
 
 def category_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted named categories that have sales."""
     t = ParquetCatalog(spark, folder)
     return ops.category_list(t["order_items"], t["products"])
 

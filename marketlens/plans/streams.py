@@ -32,6 +32,7 @@ def _finish(query) -> None:
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and distinct orders, kept current as order lines arrive."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "monthly_revenue", folder)
     lines = snapshot_table_stream(spark, folder, "order_items")
     _finish(jobs.start_monthly_revenue(spark, lines, t["orders"], out))
@@ -39,6 +40,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline trend, republished whole after each batch of order lines."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "revenue_trend", folder)
     lines = snapshot_table_stream(spark, folder, "order_items")
     _finish(jobs.start_revenue_trend(spark, lines, t["orders"], out))
@@ -46,6 +48,7 @@ def stream_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category, kept current as order lines arrive."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "category_revenue", folder)
     lines = snapshot_table_stream(spark, folder, "order_items")
     _finish(jobs.start_category_revenue(spark, lines, t["products"], out))
@@ -53,6 +56,7 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller ranks per category; changed categories are re-ranked whole."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "seller_ranking", folder)
     lines = snapshot_table_stream(spark, folder, "order_items")
     _finish(jobs.start_seller_ranking(spark, lines, t["products"], out))
@@ -60,6 +64,7 @@ def stream_seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime spend per person, kept current as order lines arrive."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "customer_spend", folder)
     lines = snapshot_table_stream(spark, folder, "order_items")
     _finish(jobs.start_customer_spend(spark, lines, t["orders"], t["customers"], out))
@@ -67,6 +72,7 @@ def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_review_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per delivery status and score, as reviews arrive."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "review_distribution", folder)
     reviews = snapshot_table_stream(spark, folder, "order_reviews")
     _finish(jobs.start_review_distribution(spark, reviews, t["orders"], out))
@@ -74,6 +80,7 @@ def stream_review_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Order row and non-NULL date counts, as the orders export arrives."""
     out = _run_dir(spark, "order_diagnostics", folder)
     orders = snapshot_table_stream(spark, folder, "orders")
     _finish(jobs.start_order_diagnostics(spark, orders, out))
@@ -81,6 +88,7 @@ def stream_order_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_health_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The unhealthy flag, kept current as the orders export arrives."""
     t, out = ParquetCatalog(spark, folder), _run_dir(spark, "health_check", folder)
     orders = snapshot_table_stream(spark, folder, "orders")
     _finish(jobs.start_order_diagnostics(spark, orders, out, items=t["order_items"]))

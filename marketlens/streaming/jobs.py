@@ -25,6 +25,7 @@ from marketlens.operators import risk
 from marketlens.operators.delivery import is_assessable, late_flag, status_of
 from marketlens.operators.revenue import CATEGORY, PURCHASE
 from marketlens.streaming.sinks import ChangeLog, latest_batch
+from marketlens.workspace import new_run_id
 
 
 def _values(lines: DataFrame) -> DataFrame:
@@ -34,6 +35,19 @@ def _values(lines: DataFrame) -> DataFrame:
     )
 
 
+def lookup(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a static lookup table once per query start and read it back.
+
+    Spark re-evaluates the static side of a stream-static join in every
+    micro-batch; an aggregated lookup (one row per order) would otherwise be
+    recomputed from the whole table each time. The copy reflects the tables
+    when the query starts, as the static side's file listing would anyway.
+    """
+    path = f"{out_dir}/lookups/start={new_run_id()}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run(query: DataFrame, out_dir: str, on_batch: Callable[[DataFrame, int], None],
         mode: str = "update", available_now: bool = True,
         processing_time: str | None = None) -> StreamingQuery:
@@ -59,13 +73,13 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-def monthly_changes(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_changes(lines: DataFrame, orders: DataFrame, out_dir: str) -> DataFrame:
     """Streaming month totals from arriving lines and static orders.
 
     Revenue adds every pair's value; the order count adds one for the first
     line seen of each order (a deduplication keyed by order, kept in state).
     """
-    per_order = revenue_ops.order_months(orders)
+    per_order = lookup(revenue_ops.order_months(orders), out_dir, "order_months")
     pairs = _values(lines).join(per_order, "order_id")
     every = pairs.select(
         "month", (F.col("value_cents") * F.col("copies")).alias("cents"),
@@ -91,7 +105,7 @@ def current_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_monthly_revenue(spark: SparkSession, lines: DataFrame, orders: DataFrame,
                           out_dir: str, **trigger) -> StreamingQuery:
     log = monthly_log(out_dir)
-    return run(monthly_changes(lines, orders), out_dir, log.write, **trigger)
+    return run(monthly_changes(lines, orders, out_dir), out_dir, log.write, **trigger)
 
 
 def _trend_log(out_dir: str) -> ChangeLog:
@@ -118,7 +132,7 @@ def start_revenue_trend(spark: SparkSession, lines: DataFrame, orders: DataFrame
         )
         published.write(trend.coalesce(1), batch_id)
 
-    return run(monthly_changes(lines, orders), out_dir, on_batch, **trigger)
+    return run(monthly_changes(lines, orders, out_dir), out_dir, on_batch, **trigger)
 
 
 TREND_SCHEMA = T.StructType([
@@ -224,9 +238,10 @@ SPEND_SCHEMA = T.StructType([
 ])
 
 
-def spend_changes(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def spend_changes(lines: DataFrame, orders: DataFrame, customers: DataFrame, out_dir: str) -> DataFrame:
     people = customers.select("customer_id", "customer_unique_id")
-    per_order = customer_ops.order_customers(orders).join(people, "customer_id")
+    per_order = lookup(customer_ops.order_customers(orders).join(people, "customer_id"),
+                       out_dir, "order_people")
     return _values(lines).join(per_order, "order_id").groupBy("customer_unique_id").agg(
         F.sum(F.col("value_cents") * F.col("copies")).alias("spent_cents")
     )
@@ -235,7 +250,7 @@ def spend_changes(lines: DataFrame, orders: DataFrame, customers: DataFrame) ->
 def start_customer_spend(spark: SparkSession, lines: DataFrame, orders: DataFrame,
                          customers: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     log = ChangeLog(f"{out_dir}/spend", ["customer_unique_id"], SPEND_SCHEMA)
-    return run(spend_changes(lines, orders, customers), out_dir, log.write, **trigger)
+    return run(spend_changes(lines, orders, customers, out_dir), out_dir, log.write, **trigger)
 
 
 def current_customer_spend(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -252,12 +267,13 @@ REVIEW_SCHEMA = T.StructType([
 ])
 
 
-def review_changes(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    assessed = (
+def review_changes(reviews: DataFrame, orders: DataFrame, out_dir: str) -> DataFrame:
+    assessed = lookup(
         orders.where(is_assessable())
         .select("order_id", late_flag().alias("is_late"))
         .groupBy("order_id")
-        .agg(F.min("is_late").alias("is_late"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min("is_late").alias("is_late"), F.count(F.lit(1)).alias("copies")),
+        out_dir, "assessed_orders",
     )
     pairs = reviews.select("order_id", "review_score").join(assessed, "order_id")
     return pairs.groupBy(status_of(F.col("is_late")).alias("delivery_status"), "review_score").agg(
@@ -268,7 +284,7 @@ def review_changes(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 def start_review_distribution(spark: SparkSession, reviews: DataFrame, orders: DataFrame,
                               out_dir: str, **trigger) -> StreamingQuery:
     log = ChangeLog(f"{out_dir}/reviews", ["delivery_status", "review_score"], REVIEW_SCHEMA)
-    return run(review_changes(reviews, orders), out_dir, log.write, **trigger)
+    return run(review_changes(reviews, orders, out_dir), out_dir, log.write, **trigger)
 
 
 def current_review_distribution(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -286,7 +302,8 @@ DIAGNOSTICS_SCHEMA = T.StructType(
 )
 
 
-def diagnostics_changes(orders: DataFrame, items: DataFrame | None = None) -> DataFrame:
+def diagnostics_changes(orders: DataFrame, items: DataFrame | None = None,
+                        out_dir: str | None = None) -> DataFrame:
     """Running order counts; with ``items``, also orders that have a line."""
     counts = [
         F.count(F.lit(1)).cast("long").alias("total_orders"),
@@ -296,7 +313,7 @@ def diagnostics_changes(orders: DataFrame, items: DataFrame | None = None) -> Da
     ]
     if items is None:
         return orders.agg(*counts, F.lit(0).cast("long").alias("dated_with_lines"))
-    sold = items.select("order_id").distinct().withColumn("_sold", F.lit(True))
+    sold = lookup(items.select("order_id").distinct(), out_dir, "sold_orders").withColumn("_sold", F.lit(True))
     flagged = orders.join(sold, "order_id", "left_outer")
     return flagged.agg(
         *counts,
@@ -312,7 +329,7 @@ def _diag_log(out_dir: str) -> ChangeLog:
 def start_order_diagnostics(spark: SparkSession, orders: DataFrame, out_dir: str,
                             items: DataFrame | None = None, **trigger) -> StreamingQuery:
     log = _diag_log(out_dir)
-    return run(diagnostics_changes(orders, items), out_dir, log.write, mode="complete", **trigger)
+    return run(diagnostics_changes(orders, items, out_dir), out_dir, log.write, mode="complete", **trigger)
 
 
 def _current_diagnostics(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -34,15 +34,8 @@ LABEL = "is_late"
 OK, TOO_FEW_ROWS, SINGLE_CLASS = "ok", "too_few_rows", "single_class"
 
 
-def _item_rows(orders: DataFrame, items: DataFrame, sellers: DataFrame,
-               products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order lines joined to their order, seller, product and customer.
-
-    All joins are inner, at line grain. No side is forced to broadcast: AQE
-    broadcasts a dimension only when its measured size allows it, and
-    otherwise splits a hot seller or product across tasks (skew join).
-    """
-    o = orders.select("order_id", "customer_id", PURCHASE, DELIVERED, ESTIMATED)
+def line_dimensions(items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with their seller's and product's model inputs (inner joins)."""
     # An export without line numbers still yields features; the id is NULL.
     line_no = (F.col("order_item_id") if "order_item_id" in items.columns
                else F.lit(None).cast("int")).alias("order_item_id")
@@ -52,8 +45,19 @@ def _item_rows(orders: DataFrame, items: DataFrame, sellers: DataFrame,
         "product_id", "product_weight_g", "product_length_cm",
         "product_height_cm", "product_width_cm",
     )
+    return i.join(s, "seller_id").join(p, "product_id")
+
+
+def _item_rows(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order rows joined to their lines (with dimensions) and customer.
+
+    All joins are inner, at line grain. No side is forced to broadcast: AQE
+    broadcasts a dimension only when its measured size allows it, and
+    otherwise splits a hot seller or product across tasks (skew join).
+    """
+    o = orders.select("order_id", "customer_id", PURCHASE, DELIVERED, ESTIMATED)
     c = customers.select("customer_id", "customer_zip_code_prefix")
-    return o.join(i, "order_id").join(s, "seller_id").join(p, "product_id").join(c, "customer_id")
+    return o.join(lines, "order_id").join(c, "customer_id")
 
 
 def _feature_columns() -> list[Column]:
@@ -75,16 +79,20 @@ def delivery_features(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     repeated rows count again and NULLs pass through.
     """
     assessable = orders.where(is_assessable())
-    rows = _item_rows(assessable, items, sellers, products, customers)
+    rows = _item_rows(assessable, line_dimensions(items, sellers, products), customers)
     return rows.select(*_feature_columns(), late_flag().alias(LABEL))
 
 
 def pending_features(orders: DataFrame, items: DataFrame, sellers: DataFrame,
                      products: DataFrame, customers: DataFrame) -> DataFrame:
     """Line-level features of orders not yet delivered but with an estimate."""
+    return pending_features_from(orders, line_dimensions(items, sellers, products), customers)
+
+
+def pending_features_from(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """``pending_features`` over lines already joined to their dimensions."""
     pending = orders.where(F.col(DELIVERED).isNull() & F.col(ESTIMATED).isNotNull())
-    rows = _item_rows(pending, items, sellers, products, customers)
-    return rows.select(*_feature_columns())
+    return _item_rows(pending, lines, customers).select(*_feature_columns())
 
 
 def impute_features(df: DataFrame, columns: list[str] = FEATURES) -> DataFrame:

@@ -14,7 +14,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import customers, delivery, ingest, marts, model, quality, report, revenue, streams
+from marketlens.plans import (
+    customers, delivery, ingest, marts, model, payments, quality, report, revenue, streams,
+)
 
 JOBS = {
     name: getattr(module, name)
@@ -26,6 +28,7 @@ JOBS = {
         (delivery, ["delivery_status", "review_distribution", "review_pivot", "review_share",
                     "seller_late_rate"]),
         (quality, ["order_diagnostics", "health_check", "label_balance"]),
+        (payments, ["payment_mix"]),
         (model, ["delivery_features", "impute_features", "training_readiness", "stratified_split",
                  "standardize_features", "fit_late_model", "predict_late", "majority_baseline",
                  "model_metrics", "late_model_training", "score_checkout_risk"]),

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketlens.plans import customers, delivery, model, quality, report, revenue
+from marketlens.plans import customers, delivery, model, payments, quality, report, revenue
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (delivery, "review_pivot", delivery.REVIEW_PIVOT_SQL),
     (delivery, "review_share", delivery.REVIEW_SHARE_SQL),
     (delivery, "seller_late_rate", delivery.SELLER_LATE_RATE_SQL),
+    (payments, "payment_mix", payments.PAYMENT_MIX_SQL),
     (quality, "order_diagnostics", quality.ORDER_DIAGNOSTICS_SQL),
     (quality, "health_check", quality.HEALTH_CHECK_SQL),
     (quality, "label_balance", quality.LABEL_BALANCE_SQL),

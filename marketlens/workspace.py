@@ -18,23 +18,29 @@ ROOT_NAME = "marketlens"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, ``spark.checkpoint.dir``.
+    """The cluster's shared folder.
 
-    On a cluster the setting must be present. A local-mode session (one
-    machine, where driver and executors share a disk) without it gets a
-    fresh temporary folder, recorded in the session.
+    Read from the session's ``spark.checkpoint.dir``, else from the folder
+    the application gave ``SparkContext.setCheckpointDir``. On a cluster one
+    of them must be present. A local-mode session (one machine, where driver
+    and executors share a disk) with neither gets a fresh temporary folder,
+    registered as the context's checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (for example "
             "on HDFS or object storage) that every executor can reach"
         )
     base = tempfile.mkdtemp(prefix="marketlens-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
 
 
 def workspace_root(spark: SparkSession) -> str:

@@ -33,7 +33,7 @@ JOBS = {
                  "standardize_features", "fit_late_model", "predict_late", "majority_baseline",
                  "model_metrics", "late_model_training", "score_checkout_risk"]),
         (report, ["kpis", "approx_kpis", "summary_facts"]),
-        (ingest, ["parse_timestamps", "coerce_date_columns"]),
+        (ingest, ["parse_timestamps", "coerce_date_columns", "review_response_time"]),
         (marts, ["build_marts"]),
         (streams, ["stream_monthly_revenue", "stream_revenue_trend", "stream_category_revenue",
                    "stream_seller_ranking", "stream_customer_spend", "stream_review_distribution",

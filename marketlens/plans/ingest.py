@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import cleaning
+from marketlens.operators import cleaning, reviews
 from marketlens.sources import catalog as csv_catalog
 from marketlens.sources.tables import ParquetCatalog
 
@@ -23,6 +23,11 @@ def coerce_date_columns(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.coerce_date_columns(ParquetCatalog(spark, folder)["order_reviews"])
 
 
+def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, answered reviews and mean hours to answer per month and score."""
+    return reviews.review_response_time(ParquetCatalog(spark, folder)["order_reviews"])
+
+
 def load_export(spark: SparkSession, export_folder: str, vendor_prefixes=()) -> DataFrame:
     """Load an export folder and report each table's rows and columns.
 
@@ -83,3 +88,18 @@ SELECT review_id, order_id, review_score, review_comment_title, review_comment_m
             THEN TRY_CAST(trim(review_answer_timestamp) AS TIMESTAMP) END AS review_answer_timestamp
 FROM order_reviews
 """
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH p AS (
+  SELECT review_score,
+         {_parse_sql('review_creation_date')} AS c,
+         {_parse_sql('review_answer_timestamp')} AS a
+  FROM order_reviews)
+SELECT CAST(date_trunc('month', c) AS TIMESTAMP) AS month, review_score,
+       CAST(COUNT(*) AS BIGINT) AS reviews,
+       CAST(COUNT(a) AS BIGINT) AS answered,
+       CAST(SUM(date_diff('second', c, a)) AS DOUBLE) / NULLIF(CAST(COUNT(a) * 3600 AS DOUBLE), 0)
+         AS avg_answer_hours
+FROM p WHERE c IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

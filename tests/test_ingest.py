@@ -210,3 +210,9 @@ def test_two_files_for_one_table_fail(spark, scratch_dir):
 def test_coerce_date_columns_matches_reference_sql(spark, data_root, snapshot):
     folder = os.path.join(data_root, snapshot)
     assert_same_rows(ingest.coerce_date_columns(spark, folder), folder, ingest.COERCE_DATE_COLUMNS_SQL)
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_review_response_time_matches_reference_sql(spark, data_root, snapshot):
+    folder = os.path.join(data_root, snapshot)
+    assert_same_rows(ingest.review_response_time(spark, folder), folder, ingest.REVIEW_RESPONSE_TIME_SQL)

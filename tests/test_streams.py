@@ -131,3 +131,14 @@ def test_empty_stream_reports_zero_orders(spark, scratch_dir, medium):
     out = os.path.join(scratch_dir, "out")
     jobs.start_order_diagnostics(spark, table_stream(spark, inbox, "*.parquet", orders.schema), out).awaitTermination()
     assert tuple(jobs.current_order_diagnostics(spark, out).first()) == (0, 0, 0, 0)
+
+
+def test_tables_stored_as_folders_stream_too(spark, medium, scratch_dir):
+    from marketlens.plans import streams
+    from marketlens.sources.tables import PARQUET_FILES, read_table
+
+    # The snapshot rewritten with every table as a folder of part files.
+    for name, stem in PARQUET_FILES.items():
+        read_table(spark, medium, name).repartition(3).write.parquet(os.path.join(scratch_dir, f"{stem}.parquet"))
+    _same(streams.stream_category_revenue(spark, scratch_dir), revenue.category_revenue(
+        read_table(spark, scratch_dir, "order_items"), read_table(spark, scratch_dir, "products")))

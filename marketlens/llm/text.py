@@ -7,7 +7,7 @@ memory follows the slice and not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,3 +60,81 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
+
+
+def binary_parts(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Binary array of the parts of a byte buffer between n + 1 offsets."""
+    content = data if isinstance(data, bytes) else np.ascontiguousarray(data)
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
+    )
+
+
+class Memo:
+    """Computed columns of strings that occur again and again.
+
+    ``compute`` gets an array of distinct strings and returns arrays of equal
+    length. Results are kept for later calls, for ``limit`` strings at most;
+    the strings met first are kept, which include the common ones.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], list[pa.Array]], limit: int):
+        self.compute, self.limit = compute, limit
+        self.keys = pa.array([], pa.large_binary())
+        self.columns: list[pa.Array] = []
+
+    def look_up(self, strings: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """Row numbers, one per string, into the returned arrays."""
+        coded = strings.cast(pa.large_binary()).dictionary_encode()
+        found = pc.index_in(coded.dictionary, value_set=self.keys)
+        missing = pc.filter(coded.dictionary, pc.is_null(found))
+        place = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        columns = self.columns
+        if len(missing) or not columns:
+            place[place < 0] = len(self.keys) + np.arange(len(missing))
+            new = self.compute(missing)
+            columns = [pa.concat_arrays([a, b]) for a, b in zip(columns, new)] if columns else new
+            room = min(self.limit, len(self.keys) + len(missing)) - len(self.keys)
+            if room > 0 or not self.columns:
+                self.keys = pa.concat_arrays([self.keys, missing.slice(0, room)])
+                self.columns = [pa.concat_arrays([c.slice(0, len(self.keys))]) for c in columns]
+        return place[coded.indices.to_numpy()], columns
+
+
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text number) of every run of bytes that are not ASCII white space."""
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = ~SPACES[data]
+    start, end = inside.copy(), np.zeros(len(data) + 1, bool)
+    start[1:] &= ~inside[:-1]
+    end[1:] = inside[:-1] & ~inside[1:]
+    # A word ends with its text, even if the next text goes on without white space.
+    joints = offsets[1:-1]
+    joints = joints[(joints > 0) & (joints < len(data))]
+    joints = joints[inside[joints] & inside[joints - 1]]
+    start[joints] = end[joints] = True
+    starts = np.flatnonzero(start)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+    return starts, np.flatnonzero(end), owner
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of every span of bytes, taken in blocks of eight."""
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:len(data)] = data
+    blocks = np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
+    left = ends - starts
+    hashes = left.astype(np.uint64)
+    rows, at = np.arange(len(starts)), starts
+    while len(rows):
+        block = blocks[at]
+        last = left < 8
+        block[last] &= (np.uint64(1) << (8 * left[last]).astype(np.uint64)) - np.uint64(1)
+        hashes[rows] = mix(hashes[rows] * np.uint64(0x9E3779B97F4A7C15) + block)
+        more = np.flatnonzero(left > 8)
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    return hashes

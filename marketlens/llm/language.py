@@ -18,14 +18,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import SPACES, text_slices, word_spans
+from marketlens.llm.text import SPACES, binary_parts, flat_bytes, text_slices, word_spans
 
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
 SAMPLE_DOCS = 50_000
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
-SLICE = 16 << 20
+SLICE = 8 << 20
+WORDS_AT_ONCE = 100_000
 UNDETERMINED = "und"
 
 # First code point of each block of letters and its script; a block ends where the next begins.
@@ -61,7 +62,7 @@ class LanguageModel:
 
 def _ended(texts: pa.Array) -> pa.Array:
     """The texts with a line end behind each, so that neighbours in a batch do not touch."""
-    whole = pc.fill_null(texts.cast(pa.large_string()), "")
+    whole = binary_parts(*flat_bytes(texts), pa.large_string())
     return pc.binary_join_element_wise(whole, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
 
 
@@ -163,7 +164,11 @@ def _label_words(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, pe
     scripts = _word_scripts(folded, starts, ends)
     if not len(starts):
         return starts, ends, owner, starts, scripts >= 0
-    sums = np.add.reduceat(model.triples[_triples(folded)], np.stack([starts, ends], 1).ravel(), axis=0)[::2]
+    slots, edges = _triples(folded), np.stack([starts, ends], 1)
+    sums = np.concatenate([
+        np.add.reduceat(model.triples[slots[part[0, 0]:part[-1, 1] + 1]], (part - part[0, 0]).ravel(), axis=0)[::2]
+        for part in np.split(edges, range(WORDS_AT_ONCE, len(edges), WORDS_AT_ONCE))
+    ])
     sums[~model.candidates[scripts]] -= 1e4
     sums[scripts < 0] = 0
     bounds = np.searchsorted(owner, np.arange(len(offsets)))

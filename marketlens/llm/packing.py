@@ -28,8 +28,8 @@ from marketlens.llm.text import Memo, binary_parts, flat_bytes, text_slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-KEPT_WORDS = 500_000
-SLICE = 12 << 20
+KEPT_WORDS = 400_000
+SLICE = 8 << 20
 
 
 def _byte_letters() -> dict[int, int]:
@@ -85,9 +85,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[memoryview]:
         """Ids of every text as packed little-endian 32-bit numbers; a null text has none."""
-        for start, stop, _, _ in text_slices(texts, SLICE):
-            part = pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
-            words = pc.ascii_split_whitespace(pc.ascii_lower(part))
+        for _, _, data, offsets in text_slices(texts, SLICE):
+            words = pc.ascii_split_whitespace(pc.ascii_lower(binary_parts(data, offsets, pa.large_string())))
             rows, (packed,) = self.memo.look_up(words.flatten())
             content, at = flat_bytes(pc.take(packed, pa.array(rows)))
             bounds = at[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))]

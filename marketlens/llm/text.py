@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+MEMO_BLOCK = 32768
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +63,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def binary_parts(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Binary array of the parts of a byte buffer between n + 1 offsets."""
+def binary_parts(data: bytes | np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.large_binary()) -> pa.Array:
+    """Array of the parts of a byte buffer between n + 1 offsets."""
     content = data if isinstance(data, bytes) else np.ascontiguousarray(data)
     return pa.Array.from_buffers(
-        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
+        kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
     )
 
 
@@ -92,7 +93,8 @@ class Memo:
         columns = self.columns
         if len(missing) or not columns:
             place[place < 0] = len(self.keys) + np.arange(len(missing))
-            new = self.compute(missing)
+            parts = [self.compute(missing.slice(i, MEMO_BLOCK)) for i in range(0, max(1, len(missing)), MEMO_BLOCK)]
+            new = [pa.concat_arrays(column) for column in zip(*parts)]
             columns = [pa.concat_arrays([a, b]) for a, b in zip(columns, new)] if columns else new
             room = min(self.limit, len(self.keys) + len(missing)) - len(self.keys)
             if room > 0 or not self.columns:

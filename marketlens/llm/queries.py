@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, language, near_duplicates, packing, quality, repeated_text
+from marketlens.llm import byte_pairs, language, near_duplicates, packing, quality, repeated_text, vector_search, web_archive
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +59,16 @@ def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.encoding_digests(
         read_corpus(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report, per page, what the archives hold."""
+    archive, index = web_archive.write_archive(read_corpus(spark, folder, "pages"))
+    return web_archive.read_archive(archive, index).drop("payload")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    table = read_corpus(spark, folder, "embeddings")
+    vectors = table.select("vec_id", vector_search.whole_steps(F.col("embedding")).alias("steps"))
+    return vector_search.nearest_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, language, near_duplicates, packing, quality, repeated_text, vector_search, web_archive
+from marketlens.llm import byte_pairs, corpus_scores, language, near_duplicates, packing, quality, repeated_text
+from marketlens.llm import subword_lattice, vector_search, web_archive
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +73,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     table = read_corpus(spark, folder, "embeddings")
     vectors = table.select("vec_id", vector_search.whole_steps(F.col("embedding")).alias("steps"))
     return vector_search.nearest_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log-probability under models that never saw the held-out tenth.
+
+    A document is held out if crc32 of its id as text is divisible by 10.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    pieces = subword_lattice.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return corpus_scores.score_documents(read_corpus(spark, folder, "documents"), held_out, pieces)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, corpus_scores, language, near_duplicates, packing, quality, repeated_text
+from marketlens.llm import byte_pairs, corpus_scores, language, main_text, near_duplicates, packing, quality, repeated_text
 from marketlens.llm import subword_lattice, vector_search, web_archive
 
 
@@ -83,3 +83,10 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     pieces = subword_lattice.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     return corpus_scores.score_documents(read_corpus(spark, folder, "documents"), held_out, pieces)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other surroundings."""
+    pages = read_corpus(spark, folder, "pages")
+    text = main_text.extract_main_text(F.col("html"), main_text.fit_element_trees(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -25,7 +25,7 @@ from marketlens.llm.text import Memo, binary_parts, flat_bytes, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_CHUNKS = 300_000
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

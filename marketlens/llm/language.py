@@ -25,8 +25,8 @@ SLOTS = 1 << SLOT_BITS
 SAMPLE_DOCS = 50_000
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
-SLICE = 8 << 20
-WORDS_AT_ONCE = 100_000
+SLICE = 3 << 20
+WORDS_AT_ONCE = 50_000
 UNDETERMINED = "und"
 
 # First code point of each block of letters and its script; a block ends where the next begins.

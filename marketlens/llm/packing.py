@@ -10,12 +10,12 @@ documents one after another.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 from itertools import chain
+from typing import Iterator as Batches
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from marketlens.llm.text import Memo, binary_parts, flat_bytes, text_slices
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 KEPT_WORDS = 400_000
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 
 def _byte_letters() -> dict[int, int]:
@@ -94,12 +94,6 @@ class WordTokenizer:
                 yield content[a:b].data
 
 
-@functools.cache
-def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
-    """One tokenizer per process and file."""
-    return WordTokenizer(tokenizer_file)
-
-
 def token_pieces(text: Column, tokenizer_file: str, sequence_tokens: int, end_id: int) -> Column:
     """Cut a text's tokens, with the end id, into pieces that fit a sequence.
 
@@ -120,8 +114,10 @@ def token_pieces(text: Column, tokenizer_file: str, sequence_tokens: int, end_id
     kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "ids_crc32", "doc_tokens")]))
 
     @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        return pa.array([cut(ids) for ids in word_tokenizer(tokenizer_file).encode(texts)], kind)
+    def pieces(batches: Batches[pa.Array]) -> Batches[pa.Array]:
+        tokenizer = WordTokenizer(tokenizer_file)  # goes with the task, and its memory with it
+        for texts in batches:
+            yield pa.array([cut(ids) for ids in tokenizer.encode(texts)], kind)
 
     return pieces(text)
 

@@ -36,7 +36,7 @@ from marketlens.llm.text import flat_bytes, mix, sliding, text_slices
 LENGTH = 50
 GRAM = 16
 MAX_WINDOWS = 512
-FLUSH_BYTES = 48 << 20
+FLUSH_BYTES = 12 << 20
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -260,7 +260,7 @@ def _send_contexts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, flags = batch.column(0).to_numpy(), batch.column(2)
-            for start, stop, data, offsets in text_slices(batch.column(1), 2 * FLUSH_BYTES // 3):
+            for start, stop, data, offsets in text_slices(batch.column(1), FLUSH_BYTES // 2):
                 rows = slice_rows(ids[start:stop], data, offsets, flags[start:stop].to_pylist())
                 if rows:
                     yield _rows(rows, _CONTEXT_TYPES)

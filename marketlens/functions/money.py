@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 def cents(amount: Column) -> Column:
-    """Amount in whole cents as a long; NULL stays NULL.
+    """Amount in whole cents as a long; NULL stays NULL, and NaN counts as NULL.
 
     ``rint`` is exact here: a two-decimal double times 100 lies within a
     rounding error of a whole number, never near a half.
     """
-    return F.rint(amount * F.lit(100)).cast("long")
+    return F.rint(F.when(~F.isnan(amount), amount) * F.lit(100)).cast("long")
 
 
 def line_value_cents(price: Column, freight: Column) -> Column:

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional time of day after a date: a blank or T, then HH:MM or HH:MM:SS
-# with an optional fraction of a second.
-_TIME = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?"
+# Optional time of day after a date: a blank or T, then HH:MM or HH:MM:SS.
+_TIME = r"(?:[ T]\d{2}:\d{2}(?::\d{2})?)?"
 
 # Accepted layouts, as full-string patterns over the trimmed text.
-ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME + "$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}" + _TIME + "$"
+# Date text that a column already in ISO form may hold; no zone, no longer years.
+ISO_FORM = r"^\d{4}(?:-\d{2}(?:-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?)?)?$"
 YEAR_FIRST_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})(" + _TIME + ")$"
 SLASH_YEAR_LAST = r"^(\d{1,2})/(\d{1,2})/(\d{4})(" + _TIME + ")$"
 
@@ -57,4 +58,5 @@ def lenient_timestamp(value: Column) -> Column:
     an optional time). Going through text first lets integer or boolean
     columns pass analysis and come out NULL.
     """
-    return _ntz(value.cast("string"))
+    text = F.trim(value.cast("string"))
+    return F.when(text.rlike(ISO_FORM), _ntz(text))

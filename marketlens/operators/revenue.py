@@ -255,6 +255,20 @@ def top_sellers(ranking: DataFrame, k: int = 10, category: str | None = None) ->
     )
 
 
+def leading_sellers(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Ranked first ``k`` sellers of every named category, straight from the totals.
+
+    Rows with a higher value are always among those kept, so ranks over the kept
+    rows are the ranks over all. Each task keeps ``k`` rows per category at most.
+    """
+    value = F.col("total_revenue").desc_nulls_last()
+    in_order = Window.partitionBy(CATEGORY).orderBy(value, "seller_id")
+    first = totals.where(F.col(CATEGORY).isNotNull()).withColumn("_row", F.row_number().over(in_order))
+    return first.where(F.col("_row") <= k).drop("_row").withColumn(
+        "seller_rank", F.rank().over(Window.partitionBy(CATEGORY).orderBy(value)).cast("long")
+    )
+
+
 def category_list(items: DataFrame, products: DataFrame) -> DataFrame:
     """Sorted distinct named categories that have at least one line.
 

@@ -147,10 +147,22 @@ def training_readiness(features: DataFrame, min_rows: int = 10) -> DataFrame:
     return readiness_of(class_counts(features), min_rows).drop("n_late")
 
 
-def _ceil_times(n: Column, fraction: Fraction) -> Column:
-    """ceil(n * fraction) in integer arithmetic (no float rounding)."""
-    return F.floor((n * F.lit(fraction.numerator) + F.lit(fraction.denominator - 1))
-                   / F.lit(fraction.denominator)).cast("long")
+def split_quotas(ready: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Add ``n_test`` and ``test_late``, the test rows overall and of class 1.
+
+    ``ready`` has n_rows, n_late and can_stratify. Products are decimals of 38
+    digits divided as whole numbers, so the counts are exact for any table.
+    """
+    share = Fraction(str(test_size))
+    n, late = (F.col(c).cast("decimal(18,0)") for c in ("n_rows", "n_late"))
+    counted = ready.withColumns({
+        "_up": n * F.lit(share.numerator) + F.lit(share.denominator - 1),
+        "_by": F.lit(share.denominator).cast("decimal(18,0)"),
+    }).withColumn("n_test", F.expr("_up div _by"))
+    halves = F.col("n_test").cast("decimal(18,0)") * F.lit(2) * late + n
+    return counted.withColumns({"_up": halves, "_by": n * F.lit(2)}).withColumn(
+        "test_late", F.expr("CASE WHEN can_stratify THEN _up div _by ELSE 0L END")
+    ).drop("_up", "_by")
 
 
 def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42,
@@ -178,7 +190,6 @@ def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42
     sends a whole group to one task, and the plan stays lazy.
     """
     cols = features.columns
-    frac = Fraction(str(test_size))
     grouped = features.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     n_chunks = F.floor((F.col("_m") - F.lit(1)) / F.lit(chunk_rows)).cast("long")
     chunks = grouped.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks))).withColumn(
@@ -203,14 +214,7 @@ def stratified_split(features: DataFrame, test_size: float = 0.2, seed: int = 42
     )
     ready = readiness_of(counts.select(F.col("n_rows").cast("long"), F.col("n_late").cast("long")),
                          min_rows).where(F.col("status") == OK)
-    n, n1 = F.col("_n"), F.col("_n1")
-    n_test = _ceil_times(n, frac)
-    test_late = F.when(
-        F.col("_strat"), F.floor((F.lit(2) * n_test * n1 + n) / (F.lit(2) * n))
-    ).otherwise(F.lit(0)).cast("long")
-    plan = ready.select(
-        F.col("n_rows").alias("_n"), F.col("n_late").alias("_n1"), F.col("can_stratify").alias("_strat"),
-    ).select("*", n_test.alias("_n_test"), test_late.alias("_test_late"))
+    plan = split_quotas(ready, test_size).select(F.col("n_test").alias("_n_test"), F.col("test_late").alias("_test_late"))
 
     # Positions count within each class: the chunk covers places
     # (last - _w, last], and the first ``quota`` places of a class are test.
@@ -366,12 +370,31 @@ def majority_baseline(split: DataFrame) -> DataFrame:
     A tie in the train split predicts 0.
     """
     is_train = F.col("split") == "train"
-    counts = split.agg(
+    return _baseline_of(split.agg(
         F.count_if(is_train & (F.col(LABEL) == 1)).alias("_tr1"),
         F.count_if(is_train & (F.col(LABEL) == 0)).alias("_tr0"),
         F.count_if(~is_train & (F.col(LABEL) == 1)).alias("_te1"),
         F.count_if(~is_train & (F.col(LABEL) == 0)).alias("_te0"),
-    )
+    ))
+
+
+def planned_baseline(features: DataFrame, test_size: float = 0.2, min_rows: int = 10) -> DataFrame:
+    """The majority baseline of the split these rows would get, from their class counts alone.
+
+    No counts, and so NULL accuracy, when the rows may not be trained on.
+    """
+    ready = readiness_of(class_counts(features), min_rows).where(F.col("status") == OK)
+    n, late, test, test_late = (F.col(c) for c in ("n_rows", "n_late", "n_test", "test_late"))
+    return _baseline_of(split_quotas(ready, test_size).agg(
+        F.coalesce(F.sum(late - test_late), F.lit(0)).alias("_tr1"),
+        F.coalesce(F.sum((n - late) - (test - test_late)), F.lit(0)).alias("_tr0"),
+        F.coalesce(F.sum(test_late), F.lit(0)).alias("_te1"),
+        F.coalesce(F.sum(test - test_late), F.lit(0)).alias("_te0"),
+    ))
+
+
+def _baseline_of(counts: DataFrame) -> DataFrame:
+    """Majority class and its test accuracy from the counts per split and class."""
     majority = F.when(F.col("_tr1") > F.col("_tr0"), F.lit(1)).otherwise(F.lit(0))
     hits = F.when(majority == 1, F.col("_te1")).otherwise(F.col("_te0"))
     return counts.select(

@@ -33,6 +33,9 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+REQUIRED = ["orders", "order_items", "order_reviews", "customers", "products", "sellers"]
+
+
 def mart_builders(t: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each mart from a catalog (built when called)."""
     return {
@@ -54,6 +57,8 @@ def write_marts(spark: SparkSession, t: Mapping[str, DataFrame], root: str,
                 names: list[str] | None = None) -> DataFrame:
     """Write the marts of one run and commit them; return (mart, row_count)."""
     run_id = new_run_id()
+    # Open all tables first: their files are listed once, so every mart sees the same input.
+    t = {name: t[name] for name in REQUIRED}
     builders = mart_builders(t)
     rows = []
     for name in names or MART_NAMES:

@@ -47,27 +47,23 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy of always predicting the training majority."""
-    return risk.majority_baseline(stratified_split(spark, folder))
+    return risk.planned_baseline(training.feature_rows(ParquetCatalog(spark, folder)))
 
 
 def late_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole training job on a snapshot and return its result row."""
     features = training.feature_rows(ParquetCatalog(spark, folder))
     out = training.model_dir(spark, folder)
-    result = training.train_late_model(spark, features, out)
-    _TRAINED_HERE.add(out)
-    return result
-
-
-# Snapshot folders trained by this process: scoring jobs reuse the model the
-# process saved rather than one left by an older run.
-_TRAINED_HERE: set[str] = set()
+    return training.train_late_model(spark, features, out, input_id=training.input_identity(spark, folder))
 
 
 def trained_model_dir(spark: SparkSession, folder: str) -> str:
-    """Job folder holding a model trained on this snapshot in this process."""
+    """Job folder whose newest committed run was trained on the snapshot as it is now.
+
+    Trains only if there is no such run: none was committed, or the files changed since.
+    """
     out = training.model_dir(spark, folder)
-    if out not in _TRAINED_HERE:
+    if training.committed_input(spark, out) != training.input_identity(spark, folder):
         late_model_training(spark, folder)
     return out
 

@@ -68,7 +68,7 @@ def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten ranked sellers of every named category, with labels."""
     t = ParquetCatalog(spark, folder)
-    return ops.top_sellers(ops.seller_ranking(t["order_items"], t["products"]))
+    return ops.top_sellers(ops.leading_sellers(ops.seller_category_revenue(t["order_items"], t["products"])))
 
 
 def category_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,11 +22,13 @@ saved model.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import risk
+from marketlens.sources.tables import table_path
 from marketlens.workspace import job_dir, new_run_id
 
 JOB = "late_model"
@@ -41,6 +43,8 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("late_rate", T.DoubleType()),
 ])
 
+COMMIT_SCHEMA = "run_id string, input_id string"
+
 COEFFICIENT_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType()),
     T.StructField("coefficient", T.DoubleType()),
@@ -62,14 +66,14 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def train_late_model(spark: SparkSession, features: DataFrame, job_folder: str,
                      test_size: float = 0.2, seed: int = 42, min_rows: int = 10,
-                     max_iter: int = 5000, tol: float = 1e-9) -> DataFrame:
+                     max_iter: int = 5000, tol: float = 1e-9, input_id: str = "") -> DataFrame:
     """Guard, split, scale, fit, evaluate and persist; return the result row.
 
     The result row holds status (``ok``, ``too_few_rows`` or
     ``single_class``, the last also when the train split ends up with one
     class), n_train, n_test, accuracy, recall_late, baseline_accuracy and
     late_rate. When training is refused the counts are 0, the figures NULL,
-    and no model is saved.
+    and no model is saved. ``input_id`` is kept with the committed run.
     """
     run_id = new_run_id()
     out_dir = f"{job_folder}/run={run_id}"
@@ -108,11 +112,30 @@ def train_late_model(spark: SparkSession, features: DataFrame, job_folder: str,
     if result is None:
         result = (status, 0, 0, None, None, None, None)
     metrics = _write(spark.createDataFrame([result], RESULT_SCHEMA).coalesce(1), f"{out_dir}/metrics")
-    commit = spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
+    commit = spark.createDataFrame([(run_id, input_id)], COMMIT_SCHEMA).coalesce(1)
     commit.write.mode("errorifexists").parquet(f"{job_folder}/commits/run={run_id}")
     return metrics
 
 
+def input_identity(spark: SparkSession, folder: str) -> str:
+    """Digest of the names, sizes and change times of the files that the features come from."""
+    tables = ("orders", "order_items", "sellers", "products", "customers")
+    files = spark.read.format("binaryFile").load([table_path(folder, name) for name in tables])
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(files.select("path", "length", "modificationTime").agg(total).first()[0])
+
+
+def committed_input(spark: SparkSession, job_folder: str) -> str | None:
+    """The input that the newest committed run was trained on; None without a run."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{job_folder}/commits")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return commits.agg(F.max_by("input_id", "run_id")).first()[0]
+
+
 def committed_run(spark: SparkSession, job_folder: str) -> str:
     """Folder of the newest committed training run; raises when none."""
     newest = spark.read.parquet(f"{job_folder}/commits").agg(F.max("run_id")).first()[0]

@@ -68,10 +68,6 @@ TABLE_SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
-# Tables whose free text may hold quoted line breaks.
-MULTILINE_TABLES = {"order_reviews"}
-
-
 class MissingTablesError(ValueError):
     """Raised when required tables are absent; ``missing`` lists them all."""
 
@@ -99,7 +95,9 @@ def table_name_from_file(file_name: str, strip_tokens: Iterable[str] = ("_datase
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``.csv`` files directly inside ``folder``, any case.
+    """Paths of the ``.csv`` entries directly inside ``folder``, any case.
+
+    An entry is a file, or a folder that holds one table's part files.
 
     Uses Spark's file listing (only the path column is read, never the
     bytes), so any Hadoop-compatible file system works. Not recursive.
@@ -107,7 +105,9 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     pattern = f"{folder.rstrip('/')}/*.[cC][sS][vV]"
     try:
         listing = spark.read.format("binaryFile").load(pattern).select("path")
-        return sorted(r["path"] for r in listing.collect())
+        depth = folder.rstrip("/").rsplit("/", 1)[-1]
+        entry = F.regexp_extract("path", "^(.*/" + re.escape(depth) + r"/[^/]*\.[cC][sS][vV])(/|$)", 1)
+        return sorted(r["entry"] for r in listing.select(entry.alias("entry")).distinct().collect())
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return []
@@ -150,13 +150,16 @@ def check_required(paths: Mapping[str, str], required: Sequence[str] = REQUIRED_
         raise MissingTablesError(missing)
 
 
-def load_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read one export file as table ``name`` and repair its date types.
+def load_csv_table(spark: SparkSession, name: str, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
+    """Read one export file, or a folder of part files, as table ``name`` and repair its date types.
 
-    Known tables get their declared types (dates parsed in mixed formats);
-    every other column whose name mentions a date is cast leniently.
+    Known tables get their declared types (dates parsed in mixed formats). Other
+    tables get the types their values show, and columns whose name mentions a
+    date are cast leniently. Turn ``multiline`` off only for a table known to
+    have no line breaks inside quotes: its files can then be split over tasks.
     """
-    df = read_table(spark, path, TABLE_SCHEMAS.get(name), multiline=name in MULTILINE_TABLES)
+    schema = TABLE_SCHEMAS.get(name)
+    df = read_table(spark, path, schema, multiline=multiline, sep=sep, infer_types=schema is None)
     return coerce_date_columns(df)
 
 
@@ -199,15 +202,18 @@ def resolve_paths(spark: SparkSession, base: str, overrides: str | None = None,
 def load_catalog(spark: SparkSession, base: str, overrides: str | None = None,
                  required: Sequence[str] = REQUIRED_TABLES,
                  strip_tokens: Iterable[str] = ("_dataset",),
-                 vendor_prefixes: Iterable[str] = (), register: bool = True) -> CsvCatalog:
+                 vendor_prefixes: Iterable[str] = (), register: bool = True, sep: str = ",",
+                 single_line_tables: Iterable[str] = ()) -> CsvCatalog:
     """Load an export folder (and optional override folder) as a catalog.
 
     Validates the required tables after the merge and fails naming every
-    missing one. Extra files load as tables too. Scans are lazy.
+    missing one. Extra files load as tables too. Scans are lazy. Quoted line
+    breaks are kept in every table but those named in ``single_line_tables``.
     """
     paths, sources = resolve_paths(spark, base, overrides, strip_tokens, vendor_prefixes)
     check_required(paths, required)
-    tables = {name: load_csv_table(spark, name, path) for name, path in sorted(paths.items())}
+    flat = set(single_line_tables)
+    tables = {name: load_csv_table(spark, name, path, sep, name not in flat) for name, path in sorted(paths.items())}
     catalog = CsvCatalog(tables=tables, paths=paths, sources=sources)
     if register:
         catalog.register_views()

@@ -47,9 +47,11 @@ def _strip_bom(name: str) -> str:
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = False,
                   sep: str = ",", line_sep: str | None = None,
-                  encoding: str = "UTF-8") -> DataFrame:
+                  encoding: str = "UTF-8", infer_types: bool = False) -> DataFrame:
     """Scan a headed CSV file (or folder of them) with every column as text.
 
+    With ``infer_types``, columns get the type that all their values fit.
+
     Fields may be double-quoted with inner quotes doubled. ``multiline``
     keeps quoted line breaks inside their field; such files cannot be split
     across tasks, so use it only where text holds line breaks. ``line_sep``
@@ -66,7 +68,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False,
         .option("emptyValue", "")
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
+        .option("inferSchema", infer_types)
     )
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
@@ -95,13 +97,13 @@ def bind_schema(raw: DataFrame, schema: Mapping[str, str] | None,
 
 def read_table(spark: SparkSession, path: str, schema: Mapping[str, str] | None = None,
                multiline: bool = False, column_order: Sequence[str] | None = None,
-               sep: str = ",", line_sep: str | None = None) -> DataFrame:
+               sep: str = ",", line_sep: str | None = None, infer_types: bool = False) -> DataFrame:
     """Read one headed CSV export into a typed table, keeping every row.
 
     ``schema`` maps column names to Spark type names; it binds by name.
-    Without a schema every column stays text.
+    Without a schema every column stays text, unless ``infer_types`` is set.
     """
-    raw = read_csv_text(spark, path, multiline=multiline, sep=sep, line_sep=line_sep)
+    raw = read_csv_text(spark, path, multiline=multiline, sep=sep, line_sep=line_sep, infer_types=infer_types)
     return bind_schema(raw, schema, column_order)
 
 

@@ -24,7 +24,7 @@ from marketlens.operators import revenue as revenue_ops
 from marketlens.operators import risk
 from marketlens.operators.delivery import is_assessable, late_flag, status_of
 from marketlens.operators.revenue import CATEGORY, PURCHASE
-from marketlens.streaming.sinks import ChangeLog, latest_batch
+from marketlens.streaming.sinks import BATCH, ChangeLog, latest_batch
 from marketlens.workspace import new_run_id
 
 
@@ -206,7 +206,8 @@ def start_seller_ranking(spark: SparkSession, lines: DataFrame, products: DataFr
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         totals.write(changes, batch_id)
-        touched = changes.select(CATEGORY).distinct()
+        # From the rows just written: the batch itself is computed once.
+        touched = totals.read(spark, PAIR_SCHEMA).where(F.col(BATCH) == batch_id).select(CATEGORY).distinct()
         current = totals.current(spark, PAIR_SCHEMA)
         in_touched = current.join(touched, current[CATEGORY].eqNullSafe(touched[CATEGORY]), "left_semi")
         pairs = in_touched.select(CATEGORY, "seller_id",

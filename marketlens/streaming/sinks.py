@@ -11,24 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.workspace import new_run_id
+
 BATCH = "batch"
+SNAPSHOT_SCHEMA = "snapshot long, folder string"
 
 
 class ChangeLog:
     """Per-batch rows of changed keys under one folder.
 
     ``<path>/batch=<id>`` holds each micro-batch's changed keys. Every
-    ``snapshot_every`` batches the current view is also written to
-    ``<path>/snapshots/data/upto=<id>``, then a one-row marker to
-    ``<path>/snapshots/done/upto=<id>``; reads take the newest marked
-    snapshot plus only the newer batches, so a long-running stream does not
-    re-read its whole history. Nothing is removed: without a marker, reads
-    use the full log and stay exact. Only a replayed batch (after a restart)
-    rewrites the folders that same batch wrote before.
+    ``snapshot_every`` batches the current view is also written to a new
+    folder under ``<path>/snapshots/data``, and then named in
+    ``<path>/snapshots/done``; reads take the newest named snapshot plus only
+    the newer batches, so a long-running stream does not re-read its whole
+    history. A replayed batch (after a restart) builds its snapshot anew from
+    an older one, so a stop at any moment leaves every named snapshot whole.
     """
 
     def __init__(self, path: str, keys: Sequence[str], schema: T.StructType | None = None,
@@ -49,17 +52,24 @@ class ChangeLog:
 
     def snapshot(self, spark: SparkSession, batch_id: int) -> None:
         """Write the view up to ``batch_id`` and point reads at it."""
-        view = self.current(spark, self.schema, upto=batch_id).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        view.write.mode("overwrite").parquet(f"{self.path}/snapshots/data/upto={batch_id}")
-        marker = spark.createDataFrame([(batch_id,)], "snapshot long").coalesce(1)
-        marker.write.mode("overwrite").parquet(f"{self.path}/snapshots/done/upto={batch_id}")
-
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        view = self._view(spark, self.schema, batch_id, self._newest_snapshot(spark, batch_id - 1))
+        folder = f"{self.path}/snapshots/data/{new_run_id()}"
+        view.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(folder)
+        marker = spark.createDataFrame([(batch_id, folder)], SNAPSHOT_SCHEMA).coalesce(1)
+        marker.write.mode("append").parquet(f"{self.path}/snapshots/done")
+
+    def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
+        """Last batch and folder of the newest finished snapshot, none later than ``upto``."""
         try:
-            row = spark.read.parquet(f"{self.path}/snapshots/done").agg(F.max("snapshot")).first()
-        except Exception:
+            done = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.path}/snapshots/done")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return None if row is None else row[0]
+        if upto is not None:
+            done = done.where(F.col("snapshot") <= upto)
+        newest = done.agg(F.max(F.struct("snapshot", "folder"))).first()[0]
+        return None if newest is None else (newest["snapshot"], newest["folder"])
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All logged rows with their ``batch``; empty before the first batch."""
@@ -72,13 +82,17 @@ class ChangeLog:
 
     def current(self, spark: SparkSession, schema: T.StructType, upto: int | None = None) -> DataFrame:
         """Latest row per key (NULL keys form their own group)."""
+        return self._view(spark, schema, upto, self._newest_snapshot(spark, upto) if self.keys else None)
+
+    def _view(self, spark: SparkSession, schema: T.StructType, upto: int | None,
+              snapshot: tuple[int, str] | None) -> DataFrame:
+        """Latest row per key from a snapshot, if any, and the batches after it."""
         log = self.read(spark, schema)
         if upto is not None:
             log = log.where(F.col(BATCH) <= upto)
-        base = self._latest_snapshot(spark) if self.keys else None
-        if base is not None and (upto is None or base <= upto):
-            snap = spark.read.parquet(f"{self.path}/snapshots/data/upto={base}")
-            log = snap.select(*log.columns).unionByName(log.where(F.col(BATCH) > base))
+        if snapshot is not None:
+            last, folder = snapshot
+            log = spark.read.parquet(folder).select(*log.columns).unionByName(log.where(F.col(BATCH) > last))
         values = [c for c in schema.fieldNames() if c not in self.keys]
         if not values:
             return log.select(*self.keys).distinct()

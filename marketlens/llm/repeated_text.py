@@ -259,7 +259,7 @@ def _send_contexts(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, flags = batch.column(0).to_numpy(), batch.column(2)
+            ids, flags = batch.column(0).fill_null(0).to_numpy(), batch.column(2)
             for start, stop, data, offsets in text_slices(batch.column(1), FLUSH_BYTES // 2):
                 rows = slice_rows(ids[start:stop], data, offsets, flags[start:stop].to_pylist())
                 if rows:
@@ -340,7 +340,8 @@ def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "starts", "counts")).alias("flags"))
     )
     return (
-        texts.join(flagged.hint("shuffle_hash"), "doc_id")
+        # Joined like the result below, so that Spark shuffles the texts once for both.
+        docs.select("doc_id", "text").join(flagged.hint("shuffle_hash"), "doc_id", "left")
         .mapInArrow(_send_contexts(length), CONTEXTS)
         .repartition(parts, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_find_covered(length), COVERED)

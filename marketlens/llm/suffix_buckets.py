@@ -23,7 +23,7 @@ def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(values), bool)
     new[1:] = ordered[1:] != ordered[:-1]
     first = np.flatnonzero(new)
-    ranks = np.empty(len(values), np.int64)
+    ranks = np.empty(len(values), np.int32)
     ranks[order] = np.repeat(first, np.diff(np.append(first, len(values))))
     return order, ranks
 
@@ -32,7 +32,7 @@ def substring_classes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.nd
     """Class numbers of the substrings of ``depth`` bytes at ``starts``; equal strings share one.
 
     Every start must leave ``depth`` bytes before the end of the data, and
-    ``depth`` must be at least eight.
+    ``depth`` must be at least eight. The data may hold up to a quarter of 2^31 bytes.
     """
     if not len(starts):
         return np.zeros(0, np.int64)
@@ -50,7 +50,7 @@ def substring_classes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.nd
         more[step:] |= needed[0][:-step]
         needed.insert(0, more)
     places = np.flatnonzero(needed[0])
-    bucket = np.zeros(len(data) + 1, np.int64)
+    bucket = np.zeros(len(data) + 1, np.int32)
     _, bucket[places] = _ranks(sliding(data)[places])
     size = np.bincount(bucket[places], minlength=len(data) + 1)
     for step, mask in zip(steps, needed[1:]):
@@ -61,7 +61,7 @@ def substring_classes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.nd
         old = bucket[open_places]
         _, ranks = _ranks((old.astype(np.uint64) << np.uint64(32)) | bucket[open_places + step].astype(np.uint64))
         # Refined buckets are numbered anew, apart from those of finished suffixes.
-        bucket = bucket + len(open_places)
+        bucket += np.int32(len(open_places))
         bucket[open_places] = ranks
         size = np.bincount(bucket[places])
-    return bucket[starts]
+    return bucket[starts].astype(np.int64)

@@ -13,9 +13,8 @@ cost many times the corpus, so the job narrows the search first:
    sorting by bucket-pointer refinement finds the windows that are equal.
 3. The covered spans return to their documents.
 
-Runs and spans travel as packed arrays, one row for many of them. A map task
-sends repeated anchors and repeated contexts once, so a passage that a third
-of all documents share arrives once per task and not once per document.
+Runs and spans travel as packed arrays, one row for many of them. In the first
+step a map task looks for anchors that repeat within it and marks them there.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.pair_merging import PairTable, merge_words
+from marketlens.llm.storage import in_small_batches
 from marketlens.llm.text import Memo, binary_parts, flat_bytes, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,4 +141,4 @@ def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
             ["n_tokens", "ids_sha256", "decoded_sha256"],
         )
 
-    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+    return in_small_batches(docs).select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")

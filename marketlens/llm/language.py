@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import in_small_batches
 from marketlens.llm.text import SPACES, binary_parts, flat_bytes, text_slices, word_spans
 
 SLOT_BITS = 15
@@ -115,7 +116,7 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> L
                 [pa.array([lang] * len(place), pa.string()), pa.array(place), pa.array(own[place])], names=["lang", "place", "n"]
             )
 
-    counted = labelled.select("text", "lang").mapInArrow(count, "lang string, place long, n long")
+    counted = in_small_batches(labelled).select("text", "lang").mapInArrow(count, "lang string, place long, n long")
     # At most one row per language and table slot.
     sums = counted.groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sums["lang"].unique())

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.page_tree import BOILERPLATE_WORDS, FEATURES, Node, PageTree, block_texts, node_features
+from marketlens.llm.storage import in_small_batches
 
 SAMPLE_PAGES = 2000
 ROUNDS = 12
@@ -125,7 +126,7 @@ class BoostedTrees:
 
 def fit_element_trees(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BoostedTrees | None:
     """Learn from about ``sample_pages`` pages, chosen by a hash; None if no page marks its article."""
-    pages = pages.where("html is not null").select("html")
+    pages = in_small_batches(pages).where("html is not null").select("html")
     total = pages.count()
     if total > sample_pages:
         pages = pages.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < 1_000_000 * sample_pages // total)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import in_small_batches, stored
 
 HASH_SEED = 42
 PIVOTS = 16
@@ -159,7 +159,7 @@ def near_duplicate_groups(
     read whole. Rows with a null id get a group id from the other rows, if any.
     """
     prints = stored(
-        docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle_words).alias("print")),
+        in_small_batches(docs).select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle_words).alias("print")),
         "fingerprints",
     )
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))

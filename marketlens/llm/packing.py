@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import shuffle_parts, stored
+from marketlens.llm.storage import in_small_batches, shuffle_parts, stored
 from marketlens.llm.text import Memo, binary_parts, flat_bytes, text_slices
 
 SEQUENCE_TOKENS = 4096
@@ -204,7 +204,7 @@ def pack_documents(
     """
     cut = token_pieces(F.col("text"), tokenizer_file, sequence_tokens, end_id)
     pieces = stored(
-        docs.select("doc_id", cut.alias("pieces")).select("doc_id", F.inline("pieces")), "token-pieces"
+        in_small_batches(docs).select("doc_id", cut.alias("pieces")).select("doc_id", F.inline("pieces")), "token-pieces"
     )
     # At most one row per possible length.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import shuffle_parts
+from marketlens.llm.storage import in_small_batches, shuffle_parts
 from marketlens.llm.suffix_buckets import substring_classes
 from marketlens.llm.text import flat_bytes, mix, sliding, text_slices
 
@@ -331,7 +331,7 @@ def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
     spark = docs.sparkSession
     parts = shuffle_parts(spark)
     buckets = 4 * parts
-    texts = docs.select("doc_id", "text").where("doc_id is not null and octet_length(text) >= %d" % length)
+    texts = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and octet_length(text) >= %d" % length)
     flagged = (
         texts.mapInArrow(_send_runs(buckets, length), PACKED)
         .repartition(parts, "bucket").sortWithinPartitions("bucket")

@@ -12,6 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.workspace import new_run_id, workspace_root
 
 
+BATCH_BYTES = "4m"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session now hands rows to Python by size and not only by number.
+
+    Ten thousand rows, Spark's usual batch, can be gigabytes of text.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder, not yet made, that no other run uses."""
     return f"{workspace_root(spark)}/corpus/{name}-{new_run_id()}"

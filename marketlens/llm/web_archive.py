@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import new_folder, stored
+from marketlens.llm.storage import in_small_batches, new_folder, stored
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 64 << 20
@@ -154,7 +154,7 @@ def write_archive(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     rows that share an id each gets a record.
     """
     folder = folder or new_folder(pages.sparkSession, "archive")
-    pages = pages.where("page_id is not null").select("page_id", "url", "html")
+    pages = in_small_batches(pages).where("page_id is not null").select("page_id", "url", "html")
 
     @F.arrow_udf("string")
     def digest(html: pa.Array) -> pa.Array:

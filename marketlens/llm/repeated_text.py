@@ -330,7 +330,7 @@ def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
     """The input rows with ``_repeats``: packed spans that earlier documents hold, or null."""
     spark = docs.sparkSession
     parts = shuffle_parts(spark)
-    buckets = 4 * parts
+    buckets = 8 * parts  # a bucket is sorted in memory, one at a time
     texts = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and octet_length(text) >= %d" % length)
     flagged = (
         texts.mapInArrow(_send_runs(buckets, length), PACKED)

@@ -4,6 +4,9 @@ Every word gets a score for each language from the letter triples in it. The
 script of its letters narrows the languages down first. A Viterbi pass over the
 words then finds the best sequence of languages, where every change of
 language costs a fixed penalty; single odd words do not break a span.
+
+Some language always wins. Whether a text is in that language at all shows in its
+fit, the mean log-probability of its letter triples, beside that of labelled texts.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ SCRIPT_SHARE = 0.01
 SLICE = 3 << 20
 WORDS_AT_ONCE = 50_000
 UNDETERMINED = "und"
+FIT_DEVIATIONS = 4.0
+LEAST_DEVIATION = 0.25
+FIT_SLACK = 10.0
 
 # First code point of each block of letters and its script; a block ends where the next begins.
 SCRIPT_BLOCKS = [
@@ -87,16 +93,24 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.where(first < ends, np.where(a < 0xF0, script, SCRIPTS.index("other")), -1)
 
 
+def _labelled_sample(docs: DataFrame, sample_docs: int) -> DataFrame:
+    """About ``sample_docs`` rows with a language and a text, with equal room for every language."""
+    docs = docs.where("lang is not null and text is not null")
+    sizes = dict(docs.groupBy("lang").count().collect())
+    rates = [F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, 1_000_000 * sample_docs // (len(sizes) * n)))]
+    if sum(sizes.values()) <= sample_docs:
+        return docs
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.create_map(*rates)[F.col("lang")])
+
+
 def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a language are left out.
 
     Learns from about ``sample_docs`` documents, chosen by a hash of their id, or from
-    all if there are fewer. The result's size depends on the number of languages only.
+    all if there are fewer. Rare languages are learned from all their documents. The
+    result's size depends on the number of languages only.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    total = labelled.count()
-    if total > sample_docs:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * sample_docs // total)
+    labelled = _labelled_sample(labelled, sample_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -159,12 +173,12 @@ def best_labels(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.n
 
 
 def _label_words(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, penalty: float) -> tuple[np.ndarray, ...]:
-    """(start, end, text, label, has a letter) of every word of a slice of texts."""
+    """(start, end, text, label, log-probability or NaN without a letter) of every word of a slice of texts."""
     folded = FOLD[data]
     starts, ends, owner = word_spans(folded, offsets)
     scripts = _word_scripts(folded, starts, ends)
     if not len(starts):
-        return starts, ends, owner, starts, scripts >= 0
+        return starts, ends, owner, starts, np.zeros(0)
     slots, edges = _triples(folded), np.stack([starts, ends], 1)
     sums = np.concatenate([
         np.add.reduceat(model.triples[slots[part[0, 0]:part[-1, 1] + 1]], (part - part[0, 0]).ravel(), axis=0)[::2]
@@ -173,7 +187,26 @@ def _label_words(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, pe
     sums[~model.candidates[scripts]] -= 1e4
     sums[scripts < 0] = 0
     bounds = np.searchsorted(owner, np.arange(len(offsets)))
-    return starts, ends, owner, best_labels(sums, bounds, penalty), scripts >= 0
+    labels = best_labels(sums, bounds, penalty)
+    return starts, ends, owner, labels, np.where(scripts >= 0, sums[np.arange(len(sums)), labels], np.nan)
+
+
+def _identified(texts: pa.Array, model: LanguageModel, penalty: float) -> tuple[np.ndarray, ...]:
+    """(language, its share of the bytes in words, fit, letter triples that the fit is the mean of) of every text."""
+    names = np.array([*model.languages, UNDETERMINED], object)
+    lettered = np.array([LETTER.search(t) is not None for t in pc.fill_null(texts, "").to_pylist()], bool)
+    parts = [[np.zeros(0, np.int64), *[np.zeros(0)] * 3]]
+    for _, _, data, offsets in text_slices(_ended(texts), SLICE):
+        starts, ends, owner, labels, log_p = _label_words(data, offsets, model, penalty)
+        n, width, sizes = len(offsets) - 1, max(1, len(model.languages)), ends - starts
+        shares = np.bincount(owner * width + labels, sizes, n * width).reshape(n, width)
+        scored = ~np.isnan(log_p)
+        triples = np.bincount(owner[scored], sizes[scored], n)
+        fit = np.bincount(owner[scored], log_p[scored], n) / np.maximum(triples, 1)
+        parts.append([shares.argmax(axis=1), shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1), fit, triples])
+    chosen, score, fit, triples = map(np.concatenate, zip(*parts))
+    known = lettered & (len(model.languages) > 0)
+    return names[np.where(known, chosen, len(names) - 1)], np.where(known, score, 0.0), fit, triples
 
 
 def identify_language(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
@@ -181,26 +214,42 @@ def identify_language(text: Column, model: LanguageModel, penalty: float = SWITC
 
     Null texts and texts without a letter give ``und`` and 0.
     """
-    names = np.array([*model.languages, UNDETERMINED], object)
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        lettered = np.array([LETTER.search(t) is not None for t in pc.fill_null(texts, "").to_pylist()], bool)
-        chosen, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for _, _, data, offsets in text_slices(_ended(texts), SLICE):
-            starts, ends, owner, labels, _ = _label_words(data, offsets, model, penalty)
-            n, width = len(offsets) - 1, max(1, len(model.languages))
-            parts = np.bincount(owner * width + labels, ends - starts, n * width).reshape(n, width)
-            chosen.append(parts.argmax(axis=1))
-            shares.append(parts.max(axis=1) / np.maximum(parts.sum(axis=1), 1))
-        known = lettered & (len(model.languages) > 0)
-        lang = np.where(known, np.concatenate(chosen), len(names) - 1)
-        score = np.where(known, np.concatenate(shares), 0.0)
-        return pa.StructArray.from_arrays([pa.array(names[lang], pa.string()), pa.array(score)], ["lang_pred", "score"])
+        lang, score, _, _ = _identified(texts, model, penalty)
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return identify(text)
 
 
+def lowest_fits(labelled: DataFrame, model: LanguageModel, sample_docs: int = SAMPLE_DOCS) -> dict[str, float]:
+    """Per language, the fit that hardly any long text labelled with it falls below."""
+
+    @F.arrow_udf("double")
+    def fit(texts: pa.Array) -> pa.Array:
+        return pa.array(_identified(texts, model, SWITCH_PENALTY)[2])
+
+    fits = in_small_batches(_labelled_sample(labelled, sample_docs)).select("lang", fit("text").alias("fit")).where("fit < 0")
+    rows = fits.groupBy("lang").agg(F.avg("fit"), F.stddev_pop("fit")).collect()
+    return {lang: mean - FIT_DEVIATIONS * max(spread, LEAST_DEVIATION) for lang, mean, spread in rows}
+
+
+def in_known_language(text: Column, model: LanguageModel, lowest: dict[str, float], min_score: float) -> Column:
+    """Whether one language makes up ``min_score`` of a text and the text fits it.
+
+    Short texts may fit worse, since they vary more.
+    """
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        lang, score, fit, triples = _identified(texts, model, SWITCH_PENALTY)
+        least = np.array([lowest.get(x, np.inf) for x in lang], float) - FIT_SLACK / np.sqrt(np.maximum(triples, 1))
+        return pa.array((lang != UNDETERMINED) & (score >= min_score) & (fit >= least))
+
+    return known(text)
+
+
 def language_spans(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
     """Spans of one language: an array of (start, end, lang), as byte positions in the text.
 
@@ -239,13 +288,14 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """Documents with a language that makes up at least ``min_score`` of them, with all their columns.
+    """Documents that fit a language which makes up at least ``min_score`` of them, with all their columns.
 
     Learns from the table's own ``lang`` column. If no row has a language, nothing
     can be judged and all documents stay.
     """
-    model = fit_language_model(docs.select("doc_id", "text", "lang"))
+    labelled = docs.select("doc_id", "text", "lang")
+    model = fit_language_model(labelled)
     if not model.languages:
         return docs
-    judged = docs.select(F.struct(*docs.columns).alias("doc"), identify_language(F.col("text"), model).alias("found"))
-    return judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("doc.*")
+    known = in_known_language(F.col("text"), model, lowest_fits(labelled, model), min_score)
+    return docs.select(F.struct(*docs.columns).alias("doc"), known.alias("known")).where("known").select("doc.*")

@@ -9,7 +9,8 @@ article, whatever it looks like alone.
 Training needs no hand-made labels. Pages that mark their article and their menus
 by element show what both look like. Each is also learned from under other names,
 and with foreign blocks set into the article, so that the trees do not depend on
-the habits of a few sites.
+the habits of a few sites. Where no page marks its article, trees fitted earlier on
+other pages, which come with the library, judge instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import copy
 import random
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ SAMPLE_PAGES = 2000
 ROUNDS = 12
 DEPTH = 4
 ARTICLE_TAGS = frozenset({"article", "main"})
+ARTICLE_PATTERN = r"(?i)<(article|main)[\s/>]"
+KEPT_TREES = Path(__file__).with_name("element_trees.txt")
 OTHER_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 ARTICLE_NAMES = [("article", ()), ("main", ()), ("div", ("content",)), ("div", ("post", "body")), ("section", ("article",)),
                  ("div", ("entry",)), ("div", ("story", "text")), ("div", ()), ("td", ("main",))]
@@ -124,9 +128,12 @@ class BoostedTrees:
         return total
 
 
-def fit_element_trees(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BoostedTrees | None:
-    """Learn from about ``sample_pages`` pages, chosen by a hash; None if no page marks its article."""
-    pages = in_small_batches(pages).where("html is not null").select("html")
+def fit_element_trees(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BoostedTrees:
+    """Learn from about ``sample_pages`` of the pages that mark their article, chosen by a hash.
+
+    If there are none, the trees kept with the library are returned.
+    """
+    pages = in_small_batches(pages).where(F.col("html").rlike(ARTICLE_PATTERN)).select("html")
     total = pages.count()
     if total > sample_pages:
         pages = pages.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < 1_000_000 * sample_pages // total)
@@ -150,7 +157,7 @@ def fit_element_trees(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Boo
     rows = rows.select(array_to_vector("features").alias("features"), "label").persist()
     try:
         if rows.agg(F.count_distinct("label")).first()[0] < 2:
-            return None
+            return BoostedTrees(KEPT_TREES.read_text())
         return BoostedTrees(GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(rows).toDebugString)
     finally:
         rows.unpersist()
@@ -191,10 +198,10 @@ def decode_tree(nodes: list[Node], margins: np.ndarray) -> np.ndarray:
     return state == 1
 
 
-def extract_main_text(html: Column, trees: BoostedTrees | None) -> Column:
+def extract_main_text(html: Column, trees: BoostedTrees) -> Column:
     """Main text of an html column: blocks in page order, joined by line ends.
 
-    Null and empty pages give an empty text, and so do all pages if there are no trees.
+    Null and empty pages give an empty text.
     """
 
     @F.arrow_udf("string")
@@ -203,7 +210,7 @@ def extract_main_text(html: Column, trees: BoostedTrees | None) -> Column:
         for i in range(0, len(pages), 256):
             parsed = [PageTree(page or "") for page in pages.slice(i, 256).to_pylist()]
             rows = np.concatenate([node_features(page.nodes) for page in parsed])
-            margins = trees.margin(rows) if trees else np.full(len(rows), -1.0)
+            margins = trees.margin(rows)
             for page, own in zip(parsed, np.split(margins, np.cumsum([len(p.nodes) for p in parsed])[:-1])):
                 main = decode_tree(page.nodes, own)
                 texts.append(block_texts([run for run in page.runs if main[run[0]]]))

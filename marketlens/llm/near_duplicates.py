@@ -175,6 +175,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep, of every group of near-duplicate documents, the one with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep, of every group of near-duplicate documents, the one with the smallest ``doc_id``.
+
+    Of rows that share that id one stays. A row without an id stays if no row of its group
+    has one, and one such row stays of every group.
+    """
+    # Row numbers can change when a plan runs again, so they are written with the rows.
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.coalesce("doc.doc_id", F.lit(0)).alias("id"), "row")
+    groups = near_duplicate_groups(rows.select(key.alias("key"), "doc.text"), shingle_words, max_bits, id_column="key")
+    firsts = groups.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")

@@ -46,11 +46,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = EPOCH) -> bytes:
-    """One WARC record; a revisit keeps the HTTP header, with the payload's length, and not the payload."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = EPOCH) -> bytes:
+    """One WARC record; a revisit keeps the HTTP header, with the payload's length, and not the payload.
+
+    A page without an id gets a random record id.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
             f"WARC-Date: {date}"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", url))
@@ -150,11 +154,11 @@ def write_archive(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     ``pages`` has ``page_id``, ``url`` and ``html``; a null html is an empty payload. Among
     equal payloads of at least ``min_revisit_bytes``, the largest page id is stored in
     full. ``folder`` must be new and in reach of all executors; without it a new folder
-    under the shared checkpoint folder is used. Rows with a null id are left out, and of
-    rows that share an id each gets a record.
+    under the shared checkpoint folder is used. Every row gets a record, also
+    rows that share an id and rows without one.
     """
     folder = folder or new_folder(pages.sparkSession, "archive")
-    pages = in_small_batches(pages).where("page_id is not null").select("page_id", "url", "html")
+    pages = in_small_batches(pages).select("page_id", "url", "html")
 
     @F.arrow_udf("string")
     def digest(html: pa.Array) -> pa.Array:
@@ -163,7 +167,7 @@ def write_archive(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     digests = pages.select("page_id", F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"), digest("html").alias("digest"))
     full = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("stored_id"))
     marked = pages.withColumn("digest", digest("html")).join(full, "digest", "left")
-    refers_to = F.when(F.col("stored_id") != F.col("page_id"), F.col("stored_id"))
+    refers_to = F.when(~F.col("stored_id").eqNullSafe(F.col("page_id")), F.col("stored_id"))
     records = marked.select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
     return folder, stored(records.mapInArrow(_write_bundles(folder), INDEX), "archive-index")
 
@@ -193,7 +197,7 @@ def read_archive(folder: str, index: DataFrame) -> DataFrame:
                 warc, http, payload = read_record(plain[row["start"]:row["start"] + row["length"]])
                 whole = warc["WARC-Type"] == "response"
                 rows.append({
-                    "page_id": int(warc["WARC-Record-ID"][10:-1]),
+                    "page_id": row["page_id"],
                     "payload_bytes": len(payload) if whole else int(http["Content-Length"]),
                     "payload_digest": payload_digest(payload) if whole else warc["WARC-Payload-Digest"].removeprefix("sha1:"),
                     "record_type": warc["WARC-Type"],

@@ -10,88 +10,21 @@ documents one after another.
 
 from __future__ import annotations
 
-import os
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from heapq import heappop, heappush
-from itertools import chain
 from typing import Iterator as Batches
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import in_small_batches, shuffle_parts, stored
-from marketlens.llm.text import Memo, binary_parts, flat_bytes, text_slices
+from marketlens.llm.word_tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-KEPT_WORDS = 400_000
-SLICE = 4 << 20
-
-
-def _byte_letters() -> dict[int, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: 256 + i for i, b in enumerate(hidden)}
-
-
-BYTE_LETTERS = _byte_letters()
-
-
-def _plain_parts(word: str) -> list[str] | None:
-    """Vocabulary spelling of a word of Latin letters and the full stops or commas after it.
-
-    Such words need no normalising but lower case, and split after the letters.
-    None for any other word.
-    """
-    body = word.rstrip(".,")
-    if not body or max(body) > "\u017f":
-        return None
-    lowered = body.lower()
-    if not (body.isalpha() and lowered.isalpha()):
-        return None
-    letters = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(BYTE_LETTERS)
-    return [letters, word[len(body):]] if len(body) < len(word) else [letters]
-
-
-class WordTokenizer:
-    """Token ids of texts whose tokenizer never joins words across white space."""
-
-    def __init__(self, tokenizer_file: str):
-        # Spark already runs one worker per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_file(tokenizer_file)
-        self.library.encode_special_tokens = True
-        self.memo = Memo(self._encode_words, KEPT_WORDS)
-
-    def _encode_words(self, words: pa.Array) -> list[pa.Array]:
-        """Packed ids. Plain words go straight to the vocabulary's merges, once for each spelling."""
-        listed = [word.decode("utf-8", "replace") for word in words.to_pylist()]
-        parts = [_plain_parts(word) for word in listed]
-        others = [word for word, p in zip(listed, parts) if p is None]
-        encoded = iter(self.library.encode_batch_fast(others, add_special_tokens=False))
-        tokenize = self.library.model.tokenize
-        ids = {p: [t.id for t in tokenize(p)] for p in {p for plain in parts if plain for p in plain}}
-        rows = [next(encoded).ids if p is None else ids[p[0]] if len(p) == 1 else ids[p[0]] + ids[p[1]] for p in parts]
-        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))))
-        flat = np.fromiter(chain.from_iterable(rows), "<u4", int(ends[-1]))
-        return [binary_parts(flat.view(np.uint8), 4 * ends)]
-
-    def encode(self, texts: pa.Array) -> Iterator[memoryview]:
-        """Ids of every text as packed little-endian 32-bit numbers; a null text has none."""
-        for _, _, data, offsets in text_slices(texts, SLICE):
-            words = pc.ascii_split_whitespace(pc.ascii_lower(binary_parts(data, offsets, pa.large_string())))
-            rows, (packed,) = self.memo.look_up(words.flatten())
-            content, at = flat_bytes(pc.take(packed, pa.array(rows)))
-            bounds = at[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))]
-            for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                yield content[a:b].data
 
 
 def token_pieces(text: Column, tokenizer_file: str, sequence_tokens: int, end_id: int) -> Column:
@@ -115,7 +48,7 @@ def token_pieces(text: Column, tokenizer_file: str, sequence_tokens: int, end_id
 
     @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>")
     def pieces(batches: Batches[pa.Array]) -> Batches[pa.Array]:
-        tokenizer = WordTokenizer(tokenizer_file)  # goes with the task, and its memory with it
+        tokenizer = word_tokenizer(tokenizer_file)
         for texts in batches:
             yield pa.array([cut(ids) for ids in tokenizer.encode(texts)], kind)
 

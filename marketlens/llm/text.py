@@ -76,11 +76,12 @@ class Memo:
 
     ``compute`` gets an array of distinct strings and returns arrays of equal
     length. Results are kept for later calls, for ``limit`` strings at most;
-    the strings met first are kept, which include the common ones.
+    the strings met first are kept, which include the common ones. At most ``block``
+    strings are computed at once.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], list[pa.Array]], limit: int):
-        self.compute, self.limit = compute, limit
+    def __init__(self, compute: Callable[[pa.Array], list[pa.Array]], limit: int, block: int = MEMO_BLOCK):
+        self.compute, self.limit, self.block = compute, limit, block
         self.keys = pa.array([], pa.large_binary())
         self.columns: list[pa.Array] = []
 
@@ -93,7 +94,7 @@ class Memo:
         columns = self.columns
         if len(missing) or not columns:
             place[place < 0] = len(self.keys) + np.arange(len(missing))
-            parts = [self.compute(missing.slice(i, MEMO_BLOCK)) for i in range(0, max(1, len(missing)), MEMO_BLOCK)]
+            parts = [self.compute(missing.slice(i, self.block)) for i in range(0, max(1, len(missing)), self.block)]
             new = [pa.concat_arrays(column) for column in zip(*parts)]
             columns = [pa.concat_arrays([a, b]) for a, b in zip(columns, new)] if columns else new
             room = min(self.limit, len(self.keys) + len(missing)) - len(self.keys)
@@ -107,10 +108,10 @@ SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, text number) of every run of bytes that are not ASCII white space."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text number) of every run of bytes outside ``breaks``, by default ASCII white space."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SPACES[data]
+    inside[:-1] = ~breaks[data]
     start, end = inside.copy(), np.zeros(len(data) + 1, bool)
     start[1:] &= ~inside[:-1]
     end[1:] = inside[:-1] & ~inside[1:]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import byte_pairs, corpus_scores, language, main_text, near_duplicates, packing, quality, repeated_text
-from marketlens.llm import subword_lattice, vector_search, web_archive
+from marketlens.llm import subword_lattice, token_files, vector_search, web_archive
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -90,3 +90,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_corpus(spark, folder, "pages")
     text = main_text.extract_main_text(F.col("html"), main_text.fit_element_trees(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files and report, per document, what the files hold."""
+    documents = read_corpus(spark, folder, "documents")
+    files = token_files.write_token_files(documents, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(*files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

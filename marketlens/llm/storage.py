@@ -7,6 +7,9 @@ and a lost executor costs only its own unfinished tasks.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.workspace import new_run_id, workspace_root
@@ -25,8 +28,21 @@ def in_small_batches(df: DataFrame) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """Path of a folder, not yet made, that no other run uses."""
-    return f"{workspace_root(spark)}/corpus/{name}-{new_run_id()}"
+    """Address of a folder, not yet made, that no other run uses."""
+    return full_address(spark, f"{workspace_root(spark)}/corpus/{name}-{new_run_id()}")
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with the file system that the cluster's settings give to paths without one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
+def open_folder(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """File system and path of a folder, for tasks that write or read files of their own."""
+    if "://" in address or address.startswith("file:"):
+        return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", address))
+    return pyarrow.fs.LocalFileSystem(), address
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

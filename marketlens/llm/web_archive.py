@@ -19,12 +19,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import in_small_batches, new_folder, stored
+from marketlens.llm.storage import full_address, in_small_batches, new_folder, open_folder, stored
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 64 << 20
@@ -34,13 +33,6 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 EPOCH = "1970-01-01T00:00:00Z"
 
 
-def open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    """File system and path of a folder, given as a URI or a local path."""
-    if "://" in uri or uri.startswith("file:"):
-        return pa.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
-    return pa.fs.LocalFileSystem(), uri
-
-
 def payload_digest(payload: bytes) -> str:
     """Upper-case base32 SHA-1."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -157,7 +149,7 @@ def write_archive(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     under the shared checkpoint folder is used. Every row gets a record, also
     rows that share an id and rows without one.
     """
-    folder = folder or new_folder(pages.sparkSession, "archive")
+    folder = full_address(pages.sparkSession, folder) if folder else new_folder(pages.sparkSession, "archive")
     pages = in_small_batches(pages).select("page_id", "url", "html")
 
     @F.arrow_udf("string")

@@ -1,4 +1,4 @@
-"""Jobs over the tables of a corpus folder: ``documents``, ``pages`` and ``embeddings``.
+"""Jobs over the tables of a corpus folder: ``documents``, ``pages``, ``embeddings`` and ``benchmark``.
 
 Each function takes a session and the folder, and runs one operator over the
 whole table. Tokenizer files are read from the folder that the environment
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, corpus_scores, language, main_text, near_duplicates, packing, quality, repeated_text
-from marketlens.llm import subword_lattice, token_files, vector_search, web_archive
+from marketlens.llm import byte_pairs, corpus_scores, language, lexical_search, main_text, near_duplicates, packing, quality
+from marketlens.llm import repeated_text, source_audit, subword_lattice, token_files, vector_search, web_archive
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,3 +97,13 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_corpus(spark, folder, "documents")
     files = token_files.write_token_files(documents, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_files.read_token_files(*files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like every benchmark item, to find items that leaked into the corpus."""
+    return lexical_search.rank_documents(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return source_audit.source_divergence(read_corpus(spark, folder, "documents"))

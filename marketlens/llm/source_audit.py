@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import in_small_batches, stored
-from marketlens.llm.text import binary_parts, text_slices
+from marketlens.llm.text import coded_words, text_slices
 
 BLOCK_SOURCES = 64
 BLOCK_TERMS = 4096
@@ -39,10 +38,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of every term in each (lang, source), slice by slice."""
     for batch in batches:
         for start, stop, data, offsets in text_slices(batch.column("text"), SLICE):
-            terms = pc.ascii_split_whitespace(binary_parts(LETTERS[data], offsets, pa.large_string()))
-            owner, words = np.repeat(np.arange(stop - start), pc.list_value_length(terms).to_numpy()), terms.flatten()
-            filled = pc.not_equal(words, "")  # blanks at either end of a text leave an empty part
-            owner, coded = owner[filled.to_numpy(zero_copy_only=False)], words.filter(filled).dictionary_encode()
+            owner, coded = coded_words(LETTERS[data], offsets)
             distinct = len(coded.dictionary)
             pairs, uses = np.unique(owner * distinct + coded.indices.to_numpy(), return_counts=True)
             groups = pa.StructArray.from_arrays([batch.column(c).slice(start, stop - start) for c in ("lang", "source")], ["lang", "source"])

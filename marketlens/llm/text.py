@@ -141,3 +141,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         more = np.flatnonzero(left > 8)
         rows, at, left = rows[more], at[more] + 8, left[more] - 8
     return hashes
+
+
+def coded_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Text number and dictionary code of every run of bytes that are not ASCII white space."""
+    parts = pc.ascii_split_whitespace(binary_parts(data, offsets, pa.large_string()))
+    owner, words = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy()), parts.flatten()
+    filled = pc.not_equal(words, "")  # blanks at either end of a text leave an empty part
+    return owner[filled.to_numpy(zero_copy_only=False)], words.filter(filled).dictionary_encode()

@@ -147,7 +147,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     )
     common = counts.groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
     common = stored(common.select("lang", "term", "lang_uses"), "common-terms")
-    langs = common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_uses").alias("lang_all_uses"))
+    # Stored, so that Spark knows how small it is and need not gather a language in one task to join it.
+    langs = stored(common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_uses").alias("lang_all_uses")), "languages")
     # Terms are numbered inside their block, which holds a bounded number of them.
     numbered = stored(
         common.join(langs, "lang").withColumn("term_block", F.pmod(F.xxhash64("term"), _blocks(F.col("terms"), BLOCK_TERMS)))

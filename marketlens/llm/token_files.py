@@ -34,6 +34,7 @@ HEAD = struct.Struct("<5Q")
 BLOCK_TOKENS = 1 << 20
 FILE_BYTES = 128 << 20
 READ_BYTES = 16 << 20
+HELD = "<u2"
 
 SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 LENGTHS = ((np.arange(256, dtype=np.uint8)[:, None] >> SHIFTS) & 3) + np.uint8(1)
@@ -61,12 +62,16 @@ def unpack_ranks(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarra
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
-    """A text's ids and ``end_id`` as packed little-endian unsigned 32-bit integers; a null text has the end only."""
-    end = np.array([end_id], "<u4").tobytes()
+    """A text's ids and ``end_id`` as packed 16-bit integers, which hold every id of a word tokenizer.
+
+    A null text has the end only.
+    """
+    end = np.array([end_id], HELD).tobytes()
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array([bytes(row) + end for row in word_tokenizer(tokenizer_file).encode(texts)], pa.binary())
+        rows = word_tokenizer(tokenizer_file).encode(texts)
+        return pa.array([np.frombuffer(row, "<u4").astype(HELD).tobytes() + end for row in rows], pa.binary())
 
     return ids(text)
 
@@ -77,7 +82,7 @@ def ids_by_frequency(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(flat_bytes(batch.column(0))[0].view("<u4"), minlength=len(total))
+            found = np.bincount(flat_bytes(batch.column(0))[0].view(HELD), minlength=len(total))
             found[:len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -146,7 +151,7 @@ def _write_files(folder: str, ids: np.ndarray):
         for batch in batches:
             for document, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
                 documents.append(document)
-                held.append(np.frombuffer(packed.as_buffer(), "<u4"))
+                held.append(np.frombuffer(packed.as_buffer(), HELD))
                 size += len(held[-1])
                 if size >= BLOCK_TOKENS:
                     yield end_block()

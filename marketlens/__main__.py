@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from marketlens.plans import (
-    customers, delivery, ingest, marts, model, payments, quality, report, revenue, streams,
+    audit, backtest, customers, delivery, ingest, marts, model, payments, quality, report, revenue, streams,
 )
 
 JOBS = {
@@ -23,12 +23,16 @@ JOBS = {
     for module, names in [
         (revenue, ["monthly_revenue", "running_revenue", "revenue_growth", "revenue_trend",
                    "approx_monthly_orders", "category_revenue", "category_revenue_english",
-                   "top_categories", "seller_ranking", "top_sellers", "category_list"]),
-        (customers, ["customer_spend", "spend_tiers", "tier_summary", "approx_spend_tiers"]),
+                   "top_categories", "seller_ranking", "seller_ranking_by_state", "top_sellers",
+                   "category_list"]),
+        (customers, ["customer_spend", "spend_tiers", "tier_summary", "approx_spend_tiers",
+                     "repeat_purchase_cohorts", "retention_offer_list"]),
         (delivery, ["delivery_status", "review_distribution", "review_pivot", "review_share",
-                    "seller_late_rate"]),
+                    "seller_late_rate", "fulfilment_review"]),
         (quality, ["order_diagnostics", "health_check", "label_balance"]),
-        (payments, ["payment_mix"]),
+        (payments, ["payment_mix", "payment_reconciliation"]),
+        (audit, ["unmatched_rows_audit"]),
+        (backtest, ["late_model_backtest"]),
         (model, ["delivery_features", "impute_features", "training_readiness", "stratified_split",
                  "standardize_features", "fit_late_model", "predict_late", "majority_baseline",
                  "model_metrics", "late_model_training", "score_checkout_risk"]),

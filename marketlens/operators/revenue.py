@@ -283,3 +283,25 @@ def category_list(items: DataFrame, products: DataFrame) -> DataFrame:
         .distinct()
         .orderBy(CATEGORY)
     )
+
+
+def seller_ranking_by_state(items: DataFrame, products: DataFrame, sellers: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Every seller ranked within each seller state and product category.
+
+    Lines join products and sellers inner. States are compared in upper case and
+    without outer blanks, categories as stored; a NULL category is one of its own.
+    ``category_revenue`` is the sum over the state's sellers in the category. Ranks
+    follow ``rank_sellers``.
+    """
+    places = sellers.select("seller_id", F.upper(F.trim("seller_state")).alias("seller_state"))
+    totals = (
+        _product_values(items, ["product_id", "seller_id"]).join(products.select("product_id", CATEGORY), "product_id")
+        .groupBy(CATEGORY, "seller_id").agg(F.sum("value_cents").alias("value_cents")).join(places, "seller_id")
+    )
+    ranked = rank_within(totals, ["seller_state", CATEGORY], "value_cents", ["seller_id"], ranges)
+    sums = ranked.groupBy(F.col("seller_state").alias("_state"), F.col(CATEGORY).alias("_category")).agg(F.sum("value_cents").alias("_sum"))
+    same = (F.col("seller_state") == F.col("_state")) & F.col(CATEGORY).eqNullSafe(F.col("_category"))
+    return ranked.join(sums, same).select(
+        "seller_state", CATEGORY, to_amount(F.col("_sum")).alias("category_revenue"), "seller_id",
+        to_amount(F.col("value_cents")).alias("total_revenue"), F.col("_rank").alias("seller_rank"),
+    )

@@ -8,6 +8,7 @@ ever reach the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -72,15 +73,16 @@ def _feature_columns() -> list[Column]:
 
 
 def delivery_features(orders: DataFrame, items: DataFrame, sellers: DataFrame,
-                      products: DataFrame, customers: DataFrame) -> DataFrame:
+                      products: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Line-level features of assessable orders with the ``is_late`` label.
 
     One row per matching (order row, line, seller, product, customer);
-    repeated rows count again and NULLs pass through.
+    repeated rows count again and NULLs pass through. ``keep`` names order times
+    to add: purchase, delivery or estimate.
     """
     assessable = orders.where(is_assessable())
     rows = _item_rows(assessable, line_dimensions(items, sellers, products), customers)
-    return rows.select(*_feature_columns(), late_flag().alias(LABEL))
+    return rows.select(*_feature_columns(), late_flag().alias(LABEL), *keep)
 
 
 def pending_features(orders: DataFrame, items: DataFrame, sellers: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import delivery as ops
+from marketlens.operators import fulfilment
 from marketlens.operators import risk
 from marketlens.sources.tables import ParquetCatalog
 
@@ -42,6 +43,12 @@ def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     return ops.seller_late_rate(features)
 
 
+def fulfilment_review(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the leading sellers of the leading categories hand over and deliver."""
+    t = ParquetCatalog(spark, folder)
+    return fulfilment.fulfilment_review(t["order_items"], t["products"], t["orders"])
+
+
 # Reference SQL over the snapshot tables, used by the tests.
 
 DELIVERY_STATUS_SQL = """
@@ -90,3 +97,20 @@ SELECT seller_id, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(is_late) AS BIGINT
        SUM(is_late) / COUNT(*) AS late_rate
 FROM f GROUP BY seller_id ORDER BY lines DESC, seller_id
 """
+
+FULFILMENT_REVIEW_SQL = """
+WITH v AS (SELECT product_category_name AS category, seller_id, SUM(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2))) AS v
+           FROM order_items JOIN products USING (product_id) WHERE product_category_name IS NOT NULL GROUP BY ALL),
+c AS (SELECT category, SUM(v) AS revenue FROM v GROUP BY category ORDER BY revenue DESC NULLS LAST, category LIMIT 10),
+s AS (SELECT *, RANK() OVER (PARTITION BY category ORDER BY v DESC NULLS LAST) AS seller_rank FROM v JOIN c USING (category)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY category ORDER BY v DESC NULLS LAST, seller_id) <= 10),
+l AS (SELECT p.product_category_name AS category, i.seller_id, o.order_delivered_customer_date AS came,
+             o.order_estimated_delivery_date AS due, o.order_delivered_carrier_date AS handed, i.shipping_limit_date AS deadline
+      FROM order_items i JOIN products p USING (product_id) JOIN shop_orders o USING (order_id))
+SELECT category AS product_category_name, CAST(ANY_VALUE(revenue) AS DOUBLE) AS category_revenue, seller_id,
+       CAST(ANY_VALUE(v) AS DOUBLE) AS seller_revenue, ANY_VALUE(seller_rank) AS seller_rank,
+       COUNT(*) FILTER (came IS NOT NULL AND due IS NOT NULL) AS delivered_lines,
+       AVG(CASE WHEN came > due THEN 1.0 WHEN came <= due THEN 0.0 END) AS late_share, COUNT(handed) AS handed_over_lines,
+       AVG(CASE WHEN handed > deadline THEN 1.0 WHEN handed <= deadline THEN 0.0 END) AS late_handover_share
+FROM s LEFT JOIN l USING (category, seller_id) GROUP BY category, seller_id
+"""

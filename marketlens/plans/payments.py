@@ -14,6 +14,12 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ops.payment_mix(t["orders"], t["order_payments"])
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments differ from the value of their lines, for finance to settle."""
+    t = ParquetCatalog(spark, folder)
+    return ops.payment_reconciliation(t["order_items"], t["order_payments"])
+
+
 # Reference SQL over the snapshot tables, used by the tests.
 
 PAYMENT_MIX_SQL = """
@@ -32,3 +38,14 @@ SELECT month, payment_type, payments, CAST(value AS DOUBLE) AS payment_value,
        CAST(ks AS DOUBLE) / nk AS avg_installments
 FROM m ORDER BY month, payment_type
 """
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH line AS (SELECT DISTINCT order_id, order_item_id, CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2)) AS v
+              FROM order_items),
+payment AS (SELECT DISTINCT order_id, payment_sequential, CAST(payment_value AS DECIMAL(18,2)) AS v FROM order_payments),
+entry AS (SELECT order_id, v AS billed, NULL AS paid, v IS NULL AS unpriced FROM line
+          UNION ALL SELECT order_id, NULL, v, FALSE FROM payment)
+SELECT order_id, CAST(SUM(billed) AS DOUBLE) AS billed, CAST(SUM(paid) AS DOUBLE) AS paid,
+       CAST(COALESCE(SUM(paid), 0) - COALESCE(SUM(billed), 0) AS DOUBLE) AS difference, COUNT(*) FILTER (unpriced) AS unpriced_lines
+FROM entry GROUP BY order_id HAVING COALESCE(SUM(paid), 0) <> COALESCE(SUM(billed), 0)
+"""

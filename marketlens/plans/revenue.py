@@ -77,6 +77,12 @@ def category_list(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_list(t["order_items"], t["products"])
 
 
+def seller_ranking_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller ranked within each seller state and category, for regional reviews."""
+    t = ParquetCatalog(spark, folder)
+    return ops.seller_ranking_by_state(t["order_items"], t["products"], t["sellers"])
+
+
 # Reference SQL over the snapshot tables (registered under their file
 # names), used by the tests to check the plans above. Money is summed as
 # DECIMAL(18,2) so the totals are exact.
@@ -163,3 +169,14 @@ FROM order_items i JOIN products p ON i.product_id = p.product_id
 WHERE p.product_category_name IS NOT NULL
 ORDER BY 1
 """
+
+SELLER_RANKING_BY_STATE_SQL = """
+WITH s AS (SELECT upper(trim(seller_state)) AS seller_state, product_category_name, seller_id,
+                  SUM(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2))) AS v
+           FROM order_items JOIN products USING (product_id) JOIN sellers USING (seller_id) GROUP BY ALL)
+SELECT seller_state, product_category_name,
+       CAST(SUM(v) OVER (PARTITION BY seller_state, product_category_name) AS DOUBLE) AS category_revenue,
+       seller_id, CAST(v AS DOUBLE) AS total_revenue,
+       RANK() OVER (PARTITION BY seller_state, product_category_name ORDER BY v DESC NULLS LAST) AS seller_rank
+FROM s
+"""

@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from marketlens.plans import (
-    audit, backtest, customers, delivery, ingest, marts, model, payments, quality, report, revenue, streams,
+    audit, backtest, customers, delivery, export, ingest, marts, model, payments, quality, report, revenue, streams,
 )
 
 JOBS = {
@@ -39,6 +39,7 @@ JOBS = {
         (report, ["kpis", "approx_kpis", "summary_facts"]),
         (ingest, ["parse_timestamps", "coerce_date_columns", "review_response_time"]),
         (marts, ["build_marts"]),
+        (export, ["write_export"]),
         (streams, ["stream_monthly_revenue", "stream_revenue_trend", "stream_category_revenue",
                    "stream_seller_ranking", "stream_customer_spend", "stream_review_distribution",
                    "stream_order_diagnostics", "stream_health_check", "stream_late_risk_scoring"]),

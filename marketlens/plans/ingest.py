@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import cleaning, reviews
+from marketlens.operators.profile import column_profile
 from marketlens.sources import catalog as csv_catalog
 from marketlens.sources.tables import ParquetCatalog
 
@@ -43,6 +44,15 @@ def export_report(spark: SparkSession, export_folder: str, vendor_prefixes=()) -
     return csv_catalog.missing_tables_report(spark, paths)
 
 
+def profile_export(spark: SparkSession, export_folder: str, sep: str = ",", vendor_prefixes=()) -> DataFrame:
+    """Load an export folder of any separator and tell what each column of each table holds.
+
+    Fails with one error naming every missing required table.
+    """
+    catalog = csv_catalog.load_catalog(spark, export_folder, vendor_prefixes=vendor_prefixes, register=False, sep=sep)
+    return column_profile(catalog.tables)
+
+
 def refresh_with_overrides(spark: SparkSession, base_folder: str, override_folder: str,
                            vendor_prefixes=()) -> DataFrame:
     """Reload with an override folder replacing whole tables by name.

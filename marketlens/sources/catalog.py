@@ -73,7 +73,7 @@ class MissingTablesError(ValueError):
 
     def __init__(self, missing: Sequence[str]):
         self.missing = list(missing)
-        super().__init__("Missing required table(s): " + ", ".join(self.missing))
+        super().__init__(f"The export has no file for: {', '.join(self.missing)}")
 
 
 class DuplicateTableError(ValueError):
@@ -82,16 +82,16 @@ class DuplicateTableError(ValueError):
 
 def table_name_from_file(file_name: str, strip_tokens: Iterable[str] = ("_dataset",),
                          vendor_prefixes: Iterable[str] = ()) -> str:
-    """File name minus its last extension, minus every stripped token.
+    """The table that an export file holds: its name without extension, vendor and dataset marks.
 
-    Tokens are removed wherever they occur (case-sensitive), as an export
-    names ``<vendor>_orders_dataset.csv``; configure the vendor prefix.
+    ``<vendor>_orders_dataset.csv`` is ``orders`` once the vendor prefix is configured.
+    Marks are matched by case and dropped wherever they stand.
     """
-    base = file_name.rsplit(".", 1)[0]
-    tokens = [t for t in list(vendor_prefixes) + list(strip_tokens) if t]
-    if not tokens:
-        return base
-    return re.sub("|".join(re.escape(t) for t in tokens), "", base)
+    name, dot, _ = file_name.rpartition(".")
+    name = name if dot else file_name
+    for mark in filter(None, (*vendor_prefixes, *strip_tokens)):
+        name = name.replace(mark, "")
+    return name
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:

@@ -25,7 +25,7 @@ _NULL_MARK = "\u0000"
 def lenient_cast(col: Column, type_name: str) -> Column:
     """Cast text to a declared type; unparseable values become NULL.
 
-    Integers go through double first, so ``4.0`` reads as 4. Timestamps
+    Integers may end in a zero fraction, so ``4.0`` reads as 4. Timestamps
     accept the mixed export formats of ``parse_mixed_timestamp``.
     """
     t = type_name.strip().lower()
@@ -37,7 +37,7 @@ def lenient_cast(col: Column, type_name: str) -> Column:
     if t in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
         as_double = F.trim(col).try_cast("double")
         whole = F.when(as_double == F.floor(as_double), as_double)
-        return whole.try_cast(t)
+        return F.coalesce(F.trim(col).try_cast(t), whole.try_cast(t))
     return F.trim(col).try_cast(t)
 
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import in_small_batches
+from marketlens.llm.storage import in_small_batches, whole_row
 from marketlens.llm.text import SPACES, binary_parts, flat_bytes, text_slices, word_spans
 
 SLOT_BITS = 15
@@ -290,7 +290,7 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """Documents that fit a language which makes up at least ``min_score`` of them, with all their columns.
 
-    Learns from the table's own ``lang`` column. If no row has a language, nothing
+    Learns from the table's own ``lang`` column, which must exist. If no row has a language, nothing
     can be judged and all documents stay.
     """
     labelled = docs.select("doc_id", "text", "lang")
@@ -298,4 +298,4 @@ def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     if not model.languages:
         return docs
     known = in_known_language(F.col("text"), model, lowest_fits(labelled, model), min_score)
-    return docs.select(F.struct(*docs.columns).alias("doc"), known.alias("known")).where("known").select("doc.*")
+    return docs.select(whole_row(docs).alias("doc"), known.alias("known")).where("known").select("doc.*")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.storage import in_small_batches, stored
+from marketlens.llm.storage import in_small_batches, stored, whole_row
 
 HASH_SEED = 42
 PIVOTS = 16
@@ -181,7 +181,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     has one, and one such row stays of every group.
     """
     # Row numbers can change when a plan runs again, so they are written with the rows.
-    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    rows = stored(docs.select(whole_row(docs).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
     key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.coalesce("doc.doc_id", F.lit(0)).alias("id"), "row")
     groups = near_duplicate_groups(rows.select(key.alias("key"), "doc.text"), shingle_words, max_bits, id_column="key")
     firsts = groups.where("doc_id = component_id").select("doc_id.row")

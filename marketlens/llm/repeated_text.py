@@ -9,8 +9,11 @@ cost many times the corpus, so the job narrows the search first:
    windows mostly share one, so only runs of windows are exchanged, about one
    for every seventeen bytes. Runs whose anchor occurs in one document only
    are finished.
-2. The text around the remaining runs is gathered by anchor. There suffix
-   sorting by bucket-pointer refinement finds the windows that are equal.
+2. The text around the remaining runs is gathered by anchor. A run whose whole
+   text also stands in an earlier document is covered at once; every task looks
+   for such copies before it sends text, so a passage that very many documents
+   share travels once per task. Suffix sorting by bucket-pointer refinement
+   finds the equal windows of all others.
 3. The covered spans return to their documents.
 
 Runs and spans travel as packed arrays, one row for many of them. In the first
@@ -24,18 +27,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import in_small_batches, shuffle_parts
 from marketlens.llm.suffix_buckets import substring_classes
-from marketlens.llm.text import flat_bytes, mix, sliding, text_slices
+from marketlens.llm.text import mix, sliding, slices, text_slices, word_hashes
 
 LENGTH = 50
 GRAM = 16
 MAX_WINDOWS = 512
 FLUSH_BYTES = 12 << 20
+COMPARED_BYTES = 2 << 20
+BUCKET_BYTES = 5 << 18
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -229,10 +233,29 @@ def _spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.cumsum(step)]
 
 
+def _later_copies(docs: np.ndarray, text: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the same bytes also stand in a document with a smaller id."""
+    hashes = word_hashes(text, begin, begin + sizes)
+    order = np.lexsort((docs, hashes))
+    head = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)) if len(order) else order
+    first = np.repeat(order[head], np.diff(np.append(head, len(order))))
+    possible = (docs[order] > docs[first]) & (sizes[order] == sizes[first])
+    rows, first = order[possible], first[possible]
+    later = np.zeros(len(docs), bool)
+    for a, b in slices(sizes[rows], COMPARED_BYTES):
+        mine, other = (_spans(text, begin[x[a:b]], sizes[rows[a:b]]) for x in (rows, first))
+        ends = np.cumsum(sizes[rows[a:b]])
+        later[rows[a:b]] = np.add.reduceat(mine != other, ends - sizes[rows[a:b]]) == 0
+    return later
+
+
 def _send_contexts(length: int):
-    """Map side of step 2: the text around flagged runs, by anchor bucket."""
+    """Map side of step 2: the text around flagged runs, by anchor bucket.
+
+    Copies of an earlier document's run go without their text.
+    """
 
-    def slice_rows(ids, data, offsets, flags) -> list[dict]:
+    def contexts(ids, data, offsets, flags) -> tuple[np.ndarray, ...] | None:
         owner, bucket, starts, counts = [], [], [], []
         for i, found in enumerate(flags):
             for f in found or ():
@@ -242,37 +265,53 @@ def _send_contexts(length: int):
                 starts.append(s.astype(np.int64))
                 counts.append(np.frombuffer(f["counts"], "<u2").astype(np.int64))
         if not owner:
-            return []
+            return None
         owner, bucket, starts, counts = map(np.concatenate, (owner, bucket, starts, counts))
-        order = np.lexsort((ids[owner], bucket))
-        owner, bucket, starts, counts = owner[order], bucket[order], starts[order], counts[order]
-        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+        return ids[owner], bucket, starts, counts, _spans(data, offsets[owner] + starts, counts + length - 1)
+
+    def flush(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        docs, bucket, starts, counts, text = (np.concatenate(x) for x in zip(*parts))
+        sizes = counts + length - 1
+        begin = np.cumsum(sizes) - sizes
+        copied = _later_copies(docs, text, begin, sizes)
+        order = np.lexsort((docs, copied, bucket))
+        key = 2 * bucket[order] + copied[order]
+        cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
         rows = []
-        for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-            text = _spans(data, offsets[owner[a:b]] + starts[a:b], counts[a:b] + length - 1)
+        for a, b in zip(cuts, cuts[1:]):
+            own = order[a:b]
             rows.append({
-                "bucket": int(bucket[a]), "docs": _pack(np.diff(ids[owner[a:b]], prepend=0), "<i8"),
-                "starts": _pack(starts[a:b], "<u4"), "counts": _pack(counts[a:b], "<u2"), "text": text.tobytes(),
+                "bucket": int(bucket[own[0]]), "docs": _pack(np.diff(docs[own], prepend=0), "<i8"),
+                "starts": _pack(starts[own], "<u4"), "counts": _pack(counts[own], "<u2"),
+                "text": b"" if copied[own[0]] else _spans(text, begin[own], sizes[own]).tobytes(),
             })
-        return rows
+        return _rows(rows, _CONTEXT_TYPES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
             ids, flags = batch.column(0).fill_null(0).to_numpy(), batch.column(2)
             for start, stop, data, offsets in text_slices(batch.column(1), FLUSH_BYTES // 2):
-                rows = slice_rows(ids[start:stop], data, offsets, flags[start:stop].to_pylist())
-                if rows:
-                    yield _rows(rows, _CONTEXT_TYPES)
+                found = contexts(ids[start:stop], data, offsets, flags[start:stop].to_pylist())
+                if found:
+                    parts.append(found)
+                    size += len(found[-1])
+                if size >= FLUSH_BYTES:
+                    yield flush(parts)
+                    parts, size = [], 0
+        if parts:
+            yield flush(parts)
 
     return run
 
 
 COVERED = "doc_id long, starts binary, ends binary"
-SORT_BYTES = 4 << 20
 
 
 def _covered_spans(docs, starts, counts, text, length) -> tuple[np.ndarray, ...]:
     """Spans (document, start, end) whose every window also starts in an earlier document."""
+    if not len(docs):
+        return docs, starts, starts
     sizes = counts + length - 1
     begin = np.cumsum(sizes) - sizes
     first = np.cumsum(counts) - counts
@@ -294,12 +333,21 @@ def _find_covered(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_bucket(batches):
-            rows = table.to_pylist()
+            # Runs sent without text come first; they are known to be covered.
+            rows = sorted(table.to_pylist(), key=lambda r: len(r["text"]) > 0)
+            known = sum(len(r["starts"]) // 4 for r in rows if not r["text"])
             docs = np.concatenate([np.cumsum(_unpack(r["docs"], "<i8")) for r in rows])
             starts = np.concatenate([_unpack(r["starts"], "<u4") for r in rows]).astype(np.int64)
             counts = np.concatenate([_unpack(r["counts"], "<u2") for r in rows]).astype(np.int64)
             text = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8)
-            docs, starts, ends = _covered_spans(docs, starts, counts, text, length)
+            sizes = counts + length - 1
+            begin = np.cumsum(sizes[known:]) - sizes[known:]
+            copied = np.append(np.ones(known, bool), _later_copies(docs[known:], text, begin, sizes[known:]))
+            left = np.flatnonzero(~copied)
+            text = _spans(text, begin[left - known], sizes[left])
+            found = _covered_spans(docs[left], starts[left], counts[left], text, length)
+            whole = docs[copied], starts[copied], starts[copied] + sizes[copied]
+            docs, starts, ends = (np.concatenate(x) for x in zip(whole, found))
             if not len(docs):
                 continue
             order = np.lexsort((starts, docs))
@@ -330,7 +378,9 @@ def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
     """The input rows with ``_repeats``: packed spans that earlier documents hold, or null."""
     spark = docs.sparkSession
     parts = shuffle_parts(spark)
-    buckets = 8 * parts  # a bucket is sorted in memory, one at a time
+    # A bucket is sorted in memory, one at a time, so their number follows the size of the texts.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-size // BUCKET_BYTES))
     texts = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and octet_length(text) >= %d" % length)
     flagged = (
         texts.mapInArrow(_send_runs(buckets, length), PACKED)
@@ -388,7 +438,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated text cut out; all columns and rows stay.
 
     A cut can fall inside a character, since matches are judged on bytes; what
-    is left of such a character goes as well. A null text stays null.
+    is left of such a character goes as well. A null text stays null, and rows
+    without a ``doc_id`` stay whole.
     """
 
     @F.arrow_udf("string")
@@ -400,5 +451,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.array(cut, pa.string())
 
     found = _with_repeats(docs, length)
-    joined = docs.join(found.hint("shuffle_hash"), "doc_id", "left")
-    return joined.select(*[rest("text", "_repeats").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    # Plain names while joined, so that no name of the documents can clash.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    names = dict(zip(docs.columns, plain.columns))
+    joined = plain.join(found.hint("shuffle_hash"), F.col(names["doc_id"]) == F.col("doc_id"), "left")
+    rest_of_text = rest(names["text"], "_repeats")
+    return joined.select(*[rest_of_text.alias(c) if c == names["text"] else c for c in plain.columns]).toDF(*docs.columns)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.workspace import new_run_id, workspace_root
 
@@ -56,3 +57,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def shuffle_parts(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions") or "200"))
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct, whatever signs their names hold."""
+    return F.struct(*[F.col("`" + c.replace("`", "``") + "`").alias(c) for c in df.columns])

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -275,6 +276,7 @@ def _send_contexts(length: int):
         begin = np.cumsum(sizes) - sizes
         copied = _later_copies(docs, text, begin, sizes)
         order = np.lexsort((docs, copied, bucket))
+        packer = zstandard.ZstdCompressor(level=1)  # text shrinks far more than under Spark's own compression
         key = 2 * bucket[order] + copied[order]
         cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
         rows = []
@@ -283,7 +285,7 @@ def _send_contexts(length: int):
             rows.append({
                 "bucket": int(bucket[own[0]]), "docs": _pack(np.diff(docs[own], prepend=0), "<i8"),
                 "starts": _pack(starts[own], "<u4"), "counts": _pack(counts[own], "<u2"),
-                "text": b"" if copied[own[0]] else _spans(text, begin[own], sizes[own]).tobytes(),
+                "text": b"" if copied[own[0]] else packer.compress(_spans(text, begin[own], sizes[own]).tobytes()),
             })
         return _rows(rows, _CONTEXT_TYPES)
 
@@ -339,7 +341,8 @@ def _find_covered(length: int):
             docs = np.concatenate([np.cumsum(_unpack(r["docs"], "<i8")) for r in rows])
             starts = np.concatenate([_unpack(r["starts"], "<u4") for r in rows]).astype(np.int64)
             counts = np.concatenate([_unpack(r["counts"], "<u2") for r in rows]).astype(np.int64)
-            text = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8)
+            unpack = zstandard.ZstdDecompressor().decompress
+            text = np.frombuffer(b"".join(unpack(r["text"]) for r in rows if r["text"]), np.uint8)
             sizes = counts + length - 1
             begin = np.cumsum(sizes[known:]) - sizes[known:]
             copied = np.append(np.ones(known, bool), _later_copies(docs[known:], text, begin, sizes[known:]))

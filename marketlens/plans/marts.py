@@ -94,30 +94,3 @@ def marts_root(spark: SparkSession, folder: str) -> str:
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the seven dashboard marts of a Parquet snapshot."""
     return write_marts(spark, ParquetCatalog(spark, folder), marts_root(spark, folder))
-
-
-def _count_sql(queries: dict[str, str]) -> str:
-    parts = [f"SELECT '{name}' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) q_{i}"
-             for i, (name, sql) in enumerate(queries.items())]
-    return "\nUNION ALL\n".join(parts)
-
-
-def _build_marts_sql() -> str:
-    from marketlens.plans import customers as c
-    from marketlens.plans import delivery as d
-    from marketlens.plans import quality as q
-    from marketlens.plans import revenue as r
-
-    return _count_sql({
-        "revenue_trend": r.REVENUE_TREND_SQL,
-        "category_revenue": r.CATEGORY_REVENUE_SQL,
-        "seller_ranking": r.SELLER_RANKING_SQL,
-        "spend_tiers": c.SPEND_TIERS_SQL,
-        "review_distribution": d.REVIEW_DISTRIBUTION_SQL,
-        "delivery_features": q.FEATURE_ROWS_SQL,
-        "order_diagnostics": q.ORDER_DIAGNOSTICS_SQL,
-    })
-
-
-# Reference SQL: the row count of every mart, from each mart's own SQL.
-BUILD_MARTS_SQL = _build_marts_sql()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import risk
 from marketlens.plans import training
-from marketlens.plans.quality import FEATURE_ROWS_SQL
 from marketlens.sources.tables import ParquetCatalog
 
 
@@ -128,50 +127,3 @@ def score_checkout_risk(spark: SparkSession, folder: str) -> DataFrame:
         t["orders"], t["order_items"], t["sellers"], t["products"], t["customers"]
     )
     return training.score_rows(pending, stats, coefs)
-
-
-# Reference SQL over the snapshot tables, used by the tests.
-
-DELIVERY_FEATURES_SQL = FEATURE_ROWS_SQL
-
-IMPUTE_FEATURES_SQL = f"""
-SELECT order_id, order_item_id, product_id, seller_id,
-       COALESCE(CAST(freight_value AS DOUBLE), 0) AS freight_value,
-       COALESCE(CAST(product_weight_g AS DOUBLE), 0) AS product_weight_g,
-       COALESCE(CAST(product_length_cm AS DOUBLE), 0) AS product_length_cm,
-       COALESCE(CAST(product_height_cm AS DOUBLE), 0) AS product_height_cm,
-       COALESCE(CAST(product_width_cm AS DOUBLE), 0) AS product_width_cm,
-       COALESCE(CAST(seller_zip_code_prefix AS DOUBLE), 0) AS seller_zip_code_prefix,
-       COALESCE(CAST(customer_zip_code_prefix AS DOUBLE), 0) AS customer_zip_code_prefix,
-       COALESCE(CAST(estimated_delivery_days AS DOUBLE), 0) AS estimated_delivery_days,
-       is_late
-FROM ({FEATURE_ROWS_SQL}) f
-"""
-
-_COUNTS = f"""
-SELECT CAST(COUNT(*) AS BIGINT) AS n, CAST(COALESCE(SUM(is_late), 0) AS BIGINT) AS n1
-FROM ({FEATURE_ROWS_SQL}) f
-"""
-
-TRAINING_READINESS_SQL = f"""
-WITH c AS ({_COUNTS}),
-k AS (SELECT n, n1, n - n1 AS n0,
-             CAST((CASE WHEN n - n1 > 0 THEN 1 ELSE 0 END) + (CASE WHEN n1 > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_classes
-      FROM c),
-m AS (SELECT *, CAST(CASE WHEN n0 > 0 AND n1 > 0 THEN least(n0, n1)
-                          WHEN n0 > 0 THEN n0 WHEN n1 > 0 THEN n1 ELSE 0 END AS BIGINT) AS min_class_count
-      FROM k)
-SELECT n AS n_rows, n_classes, min_class_count, min_class_count >= 2 AS can_stratify,
-       CASE WHEN n_classes < 2 THEN 'single_class' WHEN n < 10 THEN 'too_few_rows' ELSE 'ok' END AS status
-FROM m
-"""
-
-MAJORITY_BASELINE_SQL = f"""
-WITH c AS ({_COUNTS}),
-t AS (SELECT n, n1, (n + 4) // 5 AS n_test FROM c WHERE n1 >= 2 AND n - n1 >= 2 AND n >= 10),
-q AS (SELECT n, n1, n_test, (2 * n_test * n1 + n) // (2 * n) AS te1 FROM t),
-s AS (SELECT n_test, te1, n_test - te1 AS te0, n1 - te1 AS tr1, (n - n1) - (n_test - te1) AS tr0 FROM q)
-SELECT CAST(CASE WHEN tr1 > tr0 THEN 1 ELSE 0 END AS INTEGER) AS majority_class,
-       CAST(CASE WHEN tr1 > tr0 THEN te1 ELSE te0 END AS DOUBLE) / n_test AS baseline_accuracy
-FROM s
-"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, report
 from marketlens.plans import model
-from marketlens.plans.quality import FEATURE_ROWS_SQL
 from marketlens.plans.training import feature_rows, model_dir, training_result
 from marketlens.sources.tables import ParquetCatalog
 
@@ -36,17 +35,3 @@ def summary_facts(spark: SparkSession, folder: str) -> DataFrame:
         customers.spend_tiers(customers.customer_spend(t["customers"], t["orders"], t["order_items"]))
     )
     return report.summary_facts(k, tiers, training_result(spark, model_dir(spark, folder)))
-
-
-# Reference SQL over the snapshot tables, used by the tests.
-
-KPIS_SQL = f"""
-WITH r AS (SELECT CAST(COALESCE(SUM(CAST(i.price AS DECIMAL(18,2)) + CAST(i.freight_value AS DECIMAL(18,2))), 0) AS DOUBLE) AS total_revenue
-           FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id
-           WHERE o.order_purchase_timestamp IS NOT NULL),
-n AS (SELECT CAST(COUNT(DISTINCT order_id) AS BIGINT) AS total_orders FROM shop_orders),
-f AS (SELECT COUNT(*) AS n, SUM(is_late) AS n1 FROM ({FEATURE_ROWS_SQL}) x),
-l AS (SELECT CASE WHEN n >= 10 AND n1 > 0 AND n1 < n THEN CAST(n1 AS DOUBLE) / n END AS late_rate FROM f),
-a AS (SELECT AVG(review_score) AS avg_review FROM order_reviews)
-SELECT total_revenue, total_orders, late_rate, avg_review FROM r, n, l, a
-"""

@@ -89,42 +89,6 @@ def seller_ranking_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 _LINE_VALUE = "CAST(i.price AS DECIMAL(18,2)) + CAST(i.freight_value AS DECIMAL(18,2))"
 
-MONTHLY_REVENUE_SQL = f"""
-SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS month,
-       CAST(SUM({_LINE_VALUE}) AS DOUBLE) AS revenue,
-       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS order_count
-FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id
-WHERE o.order_purchase_timestamp IS NOT NULL
-GROUP BY 1
-"""
-
-RUNNING_REVENUE_SQL = f"""
-WITH m AS ({MONTHLY_REVENUE_SQL})
-SELECT month, revenue, order_count,
-       CAST(SUM(CAST(revenue AS DECIMAL(18,2))) OVER (ORDER BY month) AS DOUBLE) AS running_total
-FROM m
-"""
-
-_GROWTH = """
-CASE WHEN order_count >= 10 AND LAG(order_count) OVER (ORDER BY month) >= 10
-          AND LAG(revenue) OVER (ORDER BY month) <> 0
-     THEN CAST(ROUND(100.0 * (CAST(revenue AS DECIMAL(18,2)) - LAG(CAST(revenue AS DECIMAL(18,2))) OVER (ORDER BY month))
-                / LAG(CAST(revenue AS DECIMAL(18,2))) OVER (ORDER BY month), 2) AS DOUBLE)
-END"""
-
-REVENUE_GROWTH_SQL = f"""
-WITH m AS ({MONTHLY_REVENUE_SQL})
-SELECT month, revenue, order_count, {_GROWTH} AS mom_growth_pct FROM m
-"""
-
-REVENUE_TREND_SQL = f"""
-WITH m AS ({MONTHLY_REVENUE_SQL})
-SELECT strftime(month, '%Y-%m') AS month, revenue, order_count,
-       CAST(SUM(CAST(revenue AS DECIMAL(18,2))) OVER (ORDER BY month) AS DOUBLE) AS running_total,
-       {_GROWTH} AS mom_growth_pct
-FROM m ORDER BY month
-"""
-
 CATEGORY_REVENUE_SQL = f"""
 SELECT p.product_category_name, CAST(SUM({_LINE_VALUE}) AS DOUBLE) AS revenue
 FROM order_items i JOIN products p ON i.product_id = p.product_id

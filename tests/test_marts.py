@@ -5,26 +5,17 @@ import os
 import pytest
 
 from marketlens.plans import customers, delivery, model, payments, quality, report, revenue
-from tests.compare import assert_same_rows
+from tests import expected
+from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
     (customers, "customer_spend", customers.CUSTOMER_SPEND_SQL),
     (customers, "spend_tiers", customers.SPEND_TIERS_SQL),
     (customers, "tier_summary", customers.TIER_SUMMARY_SQL),
     (delivery, "delivery_status", delivery.DELIVERY_STATUS_SQL),
-    (delivery, "review_distribution", delivery.REVIEW_DISTRIBUTION_SQL),
-    (delivery, "review_pivot", delivery.REVIEW_PIVOT_SQL),
-    (delivery, "review_share", delivery.REVIEW_SHARE_SQL),
-    (delivery, "seller_late_rate", delivery.SELLER_LATE_RATE_SQL),
     (payments, "payment_mix", payments.PAYMENT_MIX_SQL),
     (quality, "order_diagnostics", quality.ORDER_DIAGNOSTICS_SQL),
     (quality, "health_check", quality.HEALTH_CHECK_SQL),
-    (quality, "label_balance", quality.LABEL_BALANCE_SQL),
-    (model, "delivery_features", model.DELIVERY_FEATURES_SQL),
-    (model, "impute_features", model.IMPUTE_FEATURES_SQL),
-    (model, "training_readiness", model.TRAINING_READINESS_SQL),
-    (model, "majority_baseline", model.MAJORITY_BASELINE_SQL),
-    (report, "kpis", report.KPIS_SQL),
 ]
 
 
@@ -35,12 +26,29 @@ def test_matches_reference_sql(spark, data_root, snapshot, module, name, sql):
     assert_same_rows(getattr(module, name)(spark, folder), folder, sql)
 
 
+ROW_BY_ROW = [
+    (delivery, "review_distribution"), (delivery, "review_pivot"), (delivery, "review_share"), (delivery, "seller_late_rate"),
+    (quality, "label_balance"), (model, "delivery_features"), (model, "impute_features"), (model, "training_readiness"),
+    (model, "majority_baseline"), (report, "kpis"),
+]
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,name", ROW_BY_ROW, ids=[c[1] for c in ROW_BY_ROW])
+def test_matches_rows_worked_out_one_by_one(spark, data_root, snapshot, module, name):
+    folder = os.path.join(data_root, snapshot)
+    expected.assert_rows(getattr(module, name)(spark, folder), getattr(expected, name)(folder))
+
+
 def test_build_marts_counts_and_rerun(spark, data_root):
     from marketlens.plans import marts
 
     folder = os.path.join(data_root, "sf0.01")
     first = marts.build_marts(spark, folder)
-    assert_same_rows(first, folder, marts.BUILD_MARTS_SQL)
+    sql = {"category_revenue": revenue.CATEGORY_REVENUE_SQL, "seller_ranking": revenue.SELLER_RANKING_SQL, "spend_tiers": customers.SPEND_TIERS_SQL}
+    sizes = {name: len(duck_rows(folder, text)) for name, text in sql.items()} | {"order_diagnostics": 1}
+    sizes |= {name: len(getattr(expected, name)(folder)) for name in ("revenue_trend", "review_distribution", "delivery_features")}
+    assert dict(first.collect()) == sizes
     root = marts.marts_root(spark, folder)
     # A rerun commits a new manifest; every mart is replaced whole.
     marts.build_marts(spark, folder)

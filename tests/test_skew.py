@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import customers, delivery, revenue
 from marketlens.sources.tables import PARQUET_FILES, read_table
+from tests import expected
 from tests.compare import assert_same_rows
 
 
@@ -36,15 +37,18 @@ def skewed(spark, data_root, tmp_path_factory):
 
 
 CASES = [
-    (revenue, "revenue_trend", revenue.REVENUE_TREND_SQL),
     (revenue, "seller_ranking", revenue.SELLER_RANKING_SQL),
     (revenue, "top_sellers", revenue.TOP_SELLERS_SQL),
     (revenue, "category_revenue", revenue.CATEGORY_REVENUE_SQL),
     (customers, "spend_tiers", customers.SPEND_TIERS_SQL),
-    (delivery, "review_distribution", delivery.REVIEW_DISTRIBUTION_SQL),
 ]
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_hot_keys_stay_exact(spark, skewed, module, name, sql):
     assert_same_rows(getattr(module, name)(spark, skewed), skewed, sql)
+
+
+def test_a_hot_order_counts_every_copy(spark, skewed):
+    expected.assert_rows(revenue.monthly_revenue(spark, skewed), expected.revenue_trend(skewed))
+    expected.assert_rows(delivery.review_distribution(spark, skewed), expected.review_distribution(skewed))

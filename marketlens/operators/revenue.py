@@ -117,10 +117,8 @@ def running_revenue(monthly: DataFrame) -> DataFrame:
 def revenue_growth(monthly: DataFrame, min_orders: int = 10) -> DataFrame:
     """Add ``mom_growth_pct``, percent change from the previous month present.
 
-    Withheld (NULL) unless this month and the previous row both have at least
-    ``min_orders`` orders and the previous revenue is non-zero: pilot months
-    with a handful of orders would otherwise dwarf every other bar. A thin
-    month nulls its own growth and the next one's. Rounded to 2 places,
+    NULL for the first row, where either of the two months has fewer than
+    ``min_orders`` orders, and after a month without revenue. Rounded to 2 places,
     halves away from zero.
     """
     now = cents(F.col("revenue"))

@@ -35,18 +35,21 @@ LABEL = "is_late"
 OK, TOO_FEW_ROWS, SINGLE_CLASS = "ok", "too_few_rows", "single_class"
 
 
-def line_dimensions(items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines with their seller's and product's model inputs (inner joins)."""
+def _line_columns(items: DataFrame) -> DataFrame:
     # An export without line numbers still yields features; the id is NULL.
     line_no = (F.col("order_item_id") if "order_item_id" in items.columns
                else F.lit(None).cast("int")).alias("order_item_id")
-    i = items.select("order_id", line_no, "product_id", "seller_id", "freight_value")
+    return items.select("order_id", line_no, "product_id", "seller_id", "freight_value")
+
+
+def _with_dimensions(lines: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows with a seller and product, and the model inputs of both (inner joins)."""
     s = sellers.select("seller_id", "seller_zip_code_prefix")
     p = products.select(
         "product_id", "product_weight_g", "product_length_cm",
         "product_height_cm", "product_width_cm",
     )
-    return i.join(s, "seller_id").join(p, "product_id")
+    return lines.join(s, "seller_id").join(p, "product_id")
 
 
 def _item_rows(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,20 +84,21 @@ def delivery_features(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     to add: purchase, delivery or estimate.
     """
     assessable = orders.where(is_assessable())
-    rows = _item_rows(assessable, line_dimensions(items, sellers, products), customers)
+    rows = _item_rows(assessable, _with_dimensions(_line_columns(items), sellers, products), customers)
     return rows.select(*_feature_columns(), late_flag().alias(LABEL), *keep)
 
 
 def pending_features(orders: DataFrame, items: DataFrame, sellers: DataFrame,
                      products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Line-level features of orders not yet delivered but with an estimate."""
-    return pending_features_from(orders, line_dimensions(items, sellers, products), customers)
+    """Line-level features of orders not yet delivered but with an estimate.
 
-
-def pending_features_from(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """``pending_features`` over lines already joined to their dimensions."""
+    These are few among all orders, so they pick their lines first, and only those
+    lines meet sellers, products and customers. ``orders`` may be a stream.
+    """
     pending = orders.where(F.col(DELIVERED).isNull() & F.col(ESTIMATED).isNotNull())
-    return _item_rows(pending, lines, customers).select(*_feature_columns())
+    lines = pending.select("order_id", "customer_id", PURCHASE, ESTIMATED).join(_line_columns(items), "order_id")
+    people = customers.select("customer_id", "customer_zip_code_prefix")
+    return _with_dimensions(lines, sellers, products).join(people, "customer_id").select(*_feature_columns())
 
 
 def impute_features(df: DataFrame, columns: list[str] = FEATURES) -> DataFrame:

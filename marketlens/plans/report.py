@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, report
 from marketlens.plans import model
-from marketlens.plans.training import feature_rows, model_dir, training_result
+from marketlens.plans.training import feature_rows, model_dir, saved_features, training_result
 from marketlens.sources.tables import ParquetCatalog
 
 
@@ -30,7 +30,8 @@ def summary_facts(spark: SparkSession, folder: str) -> DataFrame:
     """
     model.late_model_training(spark, folder)
     t = ParquetCatalog(spark, folder)
-    k = report.kpis(t["orders"], t["order_items"], t["order_reviews"], feature_rows(t))
+    features = saved_features(spark, model_dir(spark, folder))  # joined once, by the training job
+    k = report.kpis(t["orders"], t["order_items"], t["order_reviews"], features)
     tiers = customers.tier_summary(
         customers.spend_tiers(customers.customer_spend(t["customers"], t["orders"], t["order_items"]))
     )

@@ -164,6 +164,11 @@ def training_result(spark: SparkSession, job_folder: str) -> DataFrame:
     return spark.read.parquet(f"{committed_run(spark, job_folder)}/metrics")
 
 
+def saved_features(spark: SparkSession, job_folder: str) -> DataFrame:
+    """The imputed feature rows of the newest committed training run."""
+    return spark.read.parquet(f"{committed_run(spark, job_folder)}/features")
+
+
 def saved_split(spark: SparkSession, job_folder: str) -> DataFrame:
     """The split rows of the newest committed training run."""
     return spark.read.parquet(f"{committed_run(spark, job_folder)}/split")

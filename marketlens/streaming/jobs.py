@@ -364,13 +364,10 @@ def start_late_risk_scoring(spark: SparkSession, orders: DataFrame, items: DataF
     """Score arriving undelivered orders with a fixed saved model.
 
     Scored lines are appended through the file sink, whose commit log keeps
-    every micro-batch in the output exactly once across restarts. Lines are
-    joined to their sellers and products once, at start, so each batch joins
-    only its orders to those lines and their customers.
+    every micro-batch in the output exactly once across restarts. The pending
+    orders of a batch pick their lines before anything else is joined.
     """
-    lines = lookup(risk.line_dimensions(items, sellers, products), out_dir, "line_dimensions")
-    people = lookup(customers.select("customer_id", "customer_zip_code_prefix"), out_dir, "customer_zips")
-    pending = risk.pending_features_from(orders, lines, people)
+    pending = risk.pending_features(orders, items, sellers, products, customers)
     scaled = risk.apply_scaler(risk.impute_features(pending), stats)
     scored = risk.predict_late(scaled, coefficients, keep=risk.IDS + ["probability", "prediction"])
     writer = (

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers, delivery, quality, revenue
+from marketlens.operators import customers, delivery, quality, revenue, risk
+from marketlens.plans import model, streams
 from marketlens.sources.tables import ParquetCatalog
 from marketlens.streaming import jobs
 from marketlens.streaming.sources import table_stream
@@ -134,7 +135,6 @@ def test_empty_stream_reports_zero_orders(spark, scratch_dir, medium):
 
 
 def test_tables_stored_as_folders_stream_too(spark, medium, scratch_dir):
-    from marketlens.plans import streams
     from marketlens.sources.tables import PARQUET_FILES, read_table
 
     # The snapshot rewritten with every table as a folder of part files.
@@ -142,3 +142,17 @@ def test_tables_stored_as_folders_stream_too(spark, medium, scratch_dir):
         read_table(spark, medium, name).repartition(3).write.parquet(os.path.join(scratch_dir, f"{stem}.parquet"))
     _same(streams.stream_category_revenue(spark, scratch_dir), revenue.category_revenue(
         read_table(spark, scratch_dir, "order_items"), read_table(spark, scratch_dir, "products")))
+
+
+def test_streamed_risk_scores_equal_the_batch_scores(spark, small):
+    batch = model.score_checkout_risk(spark, small)
+    assert batch.count() > 0
+    _same(streams.stream_late_risk_scoring(spark, small), batch)
+
+
+def test_pending_orders_pick_their_lines_first(spark, small):
+    t = ParquetCatalog(spark, small)
+    pending = risk.pending_features(t["orders"], t["order_items"], t["sellers"], t["products"], t["customers"])
+    tree = pending._jdf.queryExecution().optimizedPlan().toString()
+    # The deepest join comes last in the printed tree.
+    assert [line for line in tree.split("\n") if "Join Inner" in line][-1].count("order_id") == 2

@@ -250,9 +250,10 @@ def _later_copies(docs: np.ndarray, text: np.ndarray, begin: np.ndarray, sizes:
     return later
 
 
-def _send_contexts(length: int):
+def _send_contexts(length: int, ids_at: int, texts_at: int):
     """Map side of step 2: the text around flagged runs, by anchor bucket.
 
+    Ids and texts stand in the given columns, the flagged runs in the last one.
     Copies of an earlier document's run go without their text.
     """
 
@@ -292,8 +293,8 @@ def _send_contexts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            ids, flags = batch.column(0).fill_null(0).to_numpy(), batch.column(2)
-            for start, stop, data, offsets in text_slices(batch.column(1), FLUSH_BYTES // 2):
+            ids, flags = batch.column(ids_at).fill_null(0).to_numpy(), batch.column(batch.num_columns - 1)
+            for start, stop, data, offsets in text_slices(batch.column(texts_at), FLUSH_BYTES // 2):
                 found = contexts(ids[start:stop], data, offsets, flags[start:stop].to_pylist())
                 if found:
                     parts.append(found)
@@ -378,27 +379,35 @@ def merged_spans(found: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """The input rows with ``_repeats``: packed spans that earlier documents hold, or null."""
+    """The input rows as columns ``c0``, ``c1`` and so on, with ``_repeats``: packed
+    spans that earlier documents hold, or null.
+    """
     spark = docs.sparkSession
     parts = shuffle_parts(spark)
+    ids_at, texts_at = docs.columns.index("doc_id"), docs.columns.index("text")
+    # Plain names while joined, so that no name of the documents can clash.
+    plain = in_small_batches(docs).toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    key = F.col(f"c{ids_at}") == F.col("doc_id")
+    texts = plain.select(F.col(f"c{ids_at}").alias("doc_id"), F.col(f"c{texts_at}").alias("text"))
     # A bucket is sorted in memory, one at a time, so their number follows the size of the texts.
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    texts = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and octet_length(text) >= %d" % length)
     flagged = (
-        texts.mapInArrow(_send_runs(buckets, length), PACKED)
+        texts.where("doc_id is not null and octet_length(text) >= %d" % length)
+        .mapInArrow(_send_runs(buckets, length), PACKED)
         .repartition(parts, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_flag_runs, FLAGGED)
         .groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "starts", "counts")).alias("flags"))
     )
-    return (
-        # Joined like the result below, so that Spark shuffles the texts once for both.
-        docs.select("doc_id", "text").join(flagged.hint("shuffle_hash"), "doc_id", "left")
-        .mapInArrow(_send_contexts(length), CONTEXTS)
+    found = (
+        # Joined with all columns, like the result below, so that Spark shuffles the texts once for both.
+        plain.join(flagged.hint("shuffle_hash"), key, "left")
+        .mapInArrow(_send_contexts(length, ids_at, texts_at), CONTEXTS)
         .repartition(parts, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_find_covered(length), COVERED)
         .groupBy("doc_id").agg(F.collect_list(F.struct("starts", "ends")).alias("_repeats"))
     )
+    return plain.join(found.hint("shuffle_hash"), key, "left").drop("doc_id")
 
 
 def _cut(text: bytes, found: list[dict] | None) -> tuple[bytes, int, int]:
@@ -432,9 +441,8 @@ def repeat_summary(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             [pa.array(c, k) for c, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
         )
 
-    found = _with_repeats(docs, length)
-    joined = docs.select("doc_id", "text").join(found.hint("shuffle_hash"), "doc_id", "left")
-    return joined.select("doc_id", summary("text", "_repeats").alias("s")).select("doc_id", "s.*")
+    joined = _with_repeats(docs.select("doc_id", "text"), length)
+    return joined.select(F.col("c0").alias("doc_id"), summary("c1", "_repeats").alias("s")).select("doc_id", "s.*")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -453,10 +461,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             cut.append(None if whole is None else _cut(whole, found.as_py())[0].decode("utf-8", "ignore"))
         return pa.array(cut, pa.string())
 
-    found = _with_repeats(docs, length)
-    # Plain names while joined, so that no name of the documents can clash.
-    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
-    names = dict(zip(docs.columns, plain.columns))
-    joined = plain.join(found.hint("shuffle_hash"), F.col(names["doc_id"]) == F.col("doc_id"), "left")
-    rest_of_text = rest(names["text"], "_repeats")
-    return joined.select(*[rest_of_text.alias(c) if c == names["text"] else c for c in plain.columns]).toDF(*docs.columns)
+    joined = _with_repeats(docs, length)
+    rows = joined.withColumn(f"c{docs.columns.index('text')}", rest(f"c{docs.columns.index('text')}", "_repeats"))
+    return rows.drop("_repeats").toDF(*docs.columns)

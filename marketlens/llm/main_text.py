@@ -8,8 +8,9 @@ article, whatever it looks like alone.
 
 Training needs no hand-made labels. Pages that mark their article and their menus
 by element show what both look like. Each is also learned from under other names,
-and with foreign blocks set into the article, so that the trees do not depend on
-the habits of a few sites. Where no page marks its article, trees fitted earlier on
+with foreign blocks set into the article, with lists, tables and captions made of
+its paragraphs, and without an element around it, so that the trees do not depend
+on the habits of a few sites. Where no page marks its article, trees fitted earlier on
 other pages, which come with the library, judge instead.
 """
 
@@ -40,6 +41,10 @@ KEPT_TREES = Path(__file__).with_name("element_trees.txt")
 OTHER_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 ARTICLE_NAMES = [("article", ()), ("main", ()), ("div", ("content",)), ("div", ("post", "body")), ("section", ("article",)),
                  ("div", ("entry",)), ("div", ("story", "text")), ("div", ()), ("td", ("main",))]
+# Elements inside an article that hold text in parts, from the outermost on.
+PARTED_TEXT = [("ul", "li"), ("ol", "li"), ("dl", "dd"), ("table", "tr", "td"), ("table", "tbody", "tr", "td"), ("figure", "figcaption"),
+               ("blockquote", "p"), ("pre",)]
+HASHES = 1 << 62
 
 
 def _labels(nodes: list[Node]) -> list[bool] | None:
@@ -71,15 +76,56 @@ def _variant(html: str, dice: random.Random) -> tuple[list[Node], list[bool]] |
             nodes[nodes[i].parent].children.remove(i)
             nodes[i].parent = earlier[-1]
             nodes[earlier[-1]].children.append(i)
-    _add_lookalikes(nodes, label, roots, dice)
+    written = [i for i in range(1, len(nodes)) if label[i] and not nodes[i].children and nodes[i].chars]
+    _add_lookalikes(nodes, label, roots, written, dice)
+    _add_parted_text(nodes, label, written, dice)
     for i in roots:
         _rename(nodes[i], *dice.choice(ARTICLE_NAMES))
+    if dice.random() < 0.25:
+        _unwrap(nodes, roots, foreign if dice.random() < 0.5 else [])
     return nodes, label
 
 
-def _add_lookalikes(nodes: list[Node], label: list[bool], roots: list[int], dice: random.Random) -> None:
+def _add_child(nodes: list[Node], label: list[bool], parent: int, tag: str, main: bool) -> int:
+    nodes.append(Node(tag, frozenset({tag}), parent))
+    nodes[parent].children.append(len(nodes) - 1)
+    nodes[parent].tags += 1
+    label.append(main)
+    return len(nodes) - 1
+
+
+def _add_parted_text(nodes: list[Node], label: list[bool], written: list[int], dice: random.Random) -> None:
+    """Add lists, tables, captions and quotes to the article, filled with parts of its paragraphs."""
+    for _ in range(dice.randrange(4) if written else 0):
+        *outer, last = dice.choice(PARTED_TEXT)
+        parent = nodes[dice.choice(written)].parent
+        for tag in outer[:1]:
+            parent = _add_child(nodes, label, parent, tag, True)
+        for _ in range(1 if last in ("figcaption", "pre") else dice.randint(1, 8)):
+            holder = parent
+            for tag in outer[1:]:
+                holder = _add_child(nodes, label, holder, tag, True)
+            for _ in range(dice.randint(1, 4) if last == "td" else 1):
+                part, source = nodes[_add_child(nodes, label, holder, last, True)], nodes[dice.choice(written)]
+                share = dice.choice((1, dice.random(), dice.random() / 10))
+                part.chars, part.stops = max(1, int(source.chars * share)), int(source.stops * share)
+                part.link_chars = part.chars // 3 if dice.random() < 0.1 else 0
+
+
+def _unwrap(nodes: list[Node], roots: list[int], dropped: list[int]) -> None:
+    """Let the parts of the article stand right in the element around it, and drop some blocks from the page."""
+    for i in dropped:
+        nodes[nodes[i].parent].children.remove(i)
+    for i in roots:
+        around = nodes[nodes[i].parent].children
+        place = around.index(i)
+        around[place:place + 1] = nodes[i].children
+        for child in nodes[i].children:
+            nodes[child].parent = nodes[i].parent
+
+
+def _add_lookalikes(nodes: list[Node], label: list[bool], roots: list[int], written: list[int], dice: random.Random) -> None:
     """Add blocks such as comments, whose paragraphs read like the article's and only their names tell apart."""
-    written = [i for i in range(1, len(nodes)) if label[i] and not nodes[i].children]
     for word in dice.sample(sorted(BOILERPLATE_WORDS), dice.randrange(4) if written else 0):
         parent = dice.choice([roots[-1], max(nodes[roots[-1]].parent, 0)])
         nodes[parent].children.append(len(nodes))
@@ -136,7 +182,7 @@ def fit_element_trees(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Boo
     pages = in_small_batches(pages).where(F.col("html").rlike(ARTICLE_PATTERN)).select("html")
     total = pages.count()
     if total > sample_pages:
-        pages = pages.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < 1_000_000 * sample_pages // total)
+        pages = pages.where(F.pmod(F.xxhash64("html"), F.lit(HASHES)) < HASHES * sample_pages // total)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

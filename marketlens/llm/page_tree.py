@@ -15,7 +15,10 @@ INLINE = frozenset(
 )
 SILENT = frozenset("script style noscript template head title svg canvas iframe object select option textarea math".split())
 # Elements whose start tag ends an open element of the same group.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+CLOSES = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+
+# Text right inside these stands in a paragraph of its own, as browsers show it.
+FRAMES = frozenset({"root", "html", "body"})
 
 # Words in tag names, classes, ids and roles that speak for or against main text.
 BOILERPLATE_WORDS = frozenset(
@@ -58,6 +61,7 @@ class PageTree(HTMLParser):
         self.open: list[tuple[str, int]] = [("root", 0)]
         self.runs: list[tuple[int, int, str]] = []
         self.block = self.silent = self.links = 0
+        self.loose = (-1, 0)  # block and node of the latest paragraph without a tag
         self.feed(html)
         self.close()
 
@@ -70,14 +74,18 @@ class PageTree(HTMLParser):
             return
         if tag not in INLINE and tag not in SILENT:
             self._close_before(tag)
-            self.block += 1
-            node = self._add(tag, attrs)
+            node = self.open[-1][1]
+            if not self.silent:
+                self.block += 1
+                node = self._add(tag, attrs)
         self.silent += tag in SILENT
         self.links += tag == "a"
         self.open.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def _add(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
@@ -98,11 +106,13 @@ class PageTree(HTMLParser):
                 break
 
     def _close_to(self, place: int) -> None:
+        outer = self.open[place][0]
         for name, _ in self.open[place:]:
             self.silent -= name in SILENT
             self.links -= name == "a"
         del self.open[place:]
-        self.block += 1
+        # A paragraph goes on after a script or an icon inside it.
+        self.block += not self.silent and outer not in SILENT
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -117,8 +127,14 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.silent or not data:
             return
-        node = self.nodes[self.open[-1][1]]
-        self.runs.append((self.open[-1][1], self.block, data))
+        place = self.open[-1][1]
+        if self.nodes[place].tag in FRAMES:
+            if self.loose[0] != self.block and data.strip():
+                self.loose = self.block, self._add("p", [])
+            if self.loose[0] == self.block:
+                place = self.loose[1]
+        node = self.nodes[place]
+        self.runs.append((place, self.block, data))
         size = len(data) - data.count(" ")
         node.chars += size
         node.link_chars += size if self.links else 0

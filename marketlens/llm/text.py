@@ -7,6 +7,7 @@ memory follows the slice and not the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,14 @@ SLICE_BYTES = 2 << 20
 MEMO_BLOCK = 16384
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; a Python worker lives on after its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Concatenated UTF-8 bytes of the texts and their n + 1 offsets; null is empty."""
     values = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -44,6 +53,7 @@ def slices(lengths: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(start row, stop row, bytes, offsets) for slices of a text column."""
+    give_back_memory()
     data, offsets = flat_bytes(texts)
     for start, stop in slices(np.diff(offsets), limit):
         yield start, stop, data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start]

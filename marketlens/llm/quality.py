@@ -38,7 +38,7 @@ FUNCTION_WORDS = {
 FUNCTION_SHARE = 0.15
 COMMON_WORDS = 30
 COMMON_SHARE = 0.1
-SAMPLE_DOCS = 5000
+HELD_WORDS = 100_000  # counts that a task gathers before it hands them on
 MIN_DOCS = 20
 KINDS = ["lower", "upper", "digit", "space", "stop", "symbol", "other"]
 WINDOW = 5
@@ -190,37 +190,39 @@ def _base_failed(figures: dict[str, np.ndarray]) -> np.ndarray:
 def common_words(docs: DataFrame) -> dict[str, list[str]]:
     """The words that most documents of a language use, for languages with ``MIN_DOCS`` documents or more.
 
-    They are chosen from about ``SAMPLE_DOCS`` documents of each language. Languages
-    written without blanks may have none. The function words of large languages stand
-    in for languages that no row names.
+    They are counted in all documents of each language. Languages written without
+    blanks may have none. The function words of large languages stand in for languages
+    that no row names.
     """
     sizes = dict(docs.where("lang is not null").groupBy("lang").count().where(F.col("count") >= MIN_DOCS).collect())
     if not sizes:
         return {lang: line.split() for lang, line in FUNCTION_WORDS.items()}
-    rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1_000_000, max(1, 1_000_000 * SAMPLE_DOCS // n)))])
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rates[F.col("lang")])
+
+    def as_rows(found: Counter[tuple[str, bytes]]) -> pa.RecordBatch:
+        langs, words = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(found.values(), pa.int64())],
+            names=["lang", "word", "n"],
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[tuple[str, bytes]] = Counter()
         for batch in batches:
-            found: Counter[tuple[str, bytes]] = Counter()
             for text, lang in zip(*(column.to_pylist() for column in batch.columns)):
                 found.update((lang, word) for word in set((text or "").lower().encode().split()))
-                found[lang, b""] += 1  # the documents
-            langs, words = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(found.values(), pa.int64())],
-                names=["lang", "word", "n"],
-            )
-
-    counted = in_small_batches(sample).select("text", "lang").mapInArrow(count, "lang string, word binary, n long")
-    least = F.lit(COMMON_SHARE) * F.least(rates[F.col("lang")] / 1_000_000, F.lit(1.0))
+            if len(found) > HELD_WORDS:
+                yield as_rows(found)
+                found = Counter()
+        yield as_rows(found)
+
     totals = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
+    named = docs.where(totals[F.col("lang")].isNotNull())
+    counted = in_small_batches(named).select("text", "lang").mapInArrow(count, "lang string, word binary, n long")
     # A text has few words that a tenth of all documents share, so few rows are left.
-    usual = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least * totals[F.col("lang")])
+    usual = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(COMMON_SHARE) * totals[F.col("lang")])
     words: dict[str, list[tuple[int, bytes]]] = {lang: [] for lang in sizes}
     for lang, word, n in usual.collect():
-        if word:
-            words[lang].append((-n, bytes(word)))
+        words[lang].append((-n, bytes(word)))
     return {lang: [word.decode() for _, word in sorted(own)[:COMMON_WORDS]] for lang, own in words.items()}
 
 

@@ -331,3 +331,11 @@ def test_tree_decoding_finds_the_best_of_all_labellings():
         labellings = (s for s in itertools.product(range(3), repeat=7) if s[0] == 0 and all((s[p], s[i]) in allowed for i, p in enumerate(parents) if i))
         best = max(worth(np.array(s) == 1) for s in labellings)
         assert np.isclose(worth(main_text.decode_tree(nodes, margins)), best)
+
+
+def test_common_words_are_counted_in_every_document(spark):
+    # Made-up texts: each of ten words stands in exactly a tenth of the documents.
+    docs = spark.range(12_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("All w"), F.col("id") % 10).alias("text"), F.lit("xx").alias("lang")
+    )
+    assert quality.common_words(docs) == {"xx": ["all", *(f"w{i}" for i in range(10))]}

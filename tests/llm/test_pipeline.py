@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm import repeated_text
+from marketlens.llm import quality
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,9 @@ def test_a_passage_in_very_many_documents(spark):
     # The last hex digits before the line may agree by chance and lengthen a match.
     assert sum(r["count"] for r in cut if r["n_removed"] == 0) == 1
     assert all(len(line) + 1 <= r["n_removed"] <= len(line) + 14 and r["n_spans"] == 1 for r in cut if r["n_removed"])
+
+
+def test_quality_profiles_know_every_common_word(spark):
+    # Made-up texts: each of ten words stands in exactly a tenth of the documents.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('w', id % 10) AS text", "'xx' AS lang")
+    assert quality.language_profiles(docs).words.width == 10

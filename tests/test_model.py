@@ -175,3 +175,11 @@ def test_split_with_a_huge_group_of_copies(spark):
     assert split.where(F.col("order_id") == "hot").count() == 250
     again = risk.stratified_split(df.repartition(3), chunk_rows=7)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_split_marks_rows_where_they_are(spark):
+    rows = spark.range(0, 40_000, 1, 4).select(
+        F.col("id").cast("string").alias("order_id"), (F.col("id") % 5 == 0).cast("int").alias("is_late"), F.spark_partition_id().alias("home")
+    )
+    moved = risk.stratified_split(rows).where(F.spark_partition_id() != F.col("home")).count()
+    assert moved < 400

@@ -183,3 +183,9 @@ def test_split_marks_rows_where_they_are(spark):
     )
     moved = risk.stratified_split(rows).where(F.spark_partition_id() != F.col("home")).count()
     assert moved < 400
+
+
+def test_lines_do_not_move_to_their_customers(spark, small):
+    plan = model_plans.delivery_features(spark, small)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = {key: next(line.index("Join") for line in plan if "Join Inner" in line and f"({key}#" in line) for key in ("order_id", "customer_id")}
+    assert depth["order_id"] < depth["customer_id"]

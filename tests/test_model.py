@@ -189,3 +189,9 @@ def test_lines_do_not_move_to_their_customers(spark, small):
     plan = model_plans.delivery_features(spark, small)._jdf.queryExecution().optimizedPlan().toString().split("\n")
     depth = {key: next(line.index("Join") for line in plan if "Join Inner" in line and f"({key}#" in line) for key in ("order_id", "customer_id")}
     assert depth["order_id"] < depth["customer_id"]
+
+
+def test_feature_files_are_compressed_well(spark, medium):
+    model_plans.model_metrics(spark, medium)
+    files = training.saved_features(spark, training.model_dir(spark, medium)).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

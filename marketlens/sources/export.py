@@ -8,7 +8,7 @@ the executors. A table becomes a folder of part files, each with the header.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +29,47 @@ EXPORT_FILES = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def plain_number(value: Column) -> Column:
     """A double as the shortest decimal number that reads back the same, without an exponent."""
+    # Amounts and measures have few places, and 15 digits never stand for the same double as 15 others.
+    short = value.try_cast("decimal(15,4)")
+    return (
+        F.when(value == 0, F.substring_index(value.cast("string"), ".", 1))  # keeps the sign
+        .when(short.cast("double") == value, F.rtrim(F.rtrim(short.cast("string"), F.lit("0")), F.lit(".")))
+        .otherwise(_long_number(value))
+    )
+
+
+def _long_number(value: Column) -> Column:
     text = value.cast("string")
     # Some Java versions give more digits than a number needs, but then nearly all that a double can have.
     shorter = [F.when(t.try_cast("double") == value, t) for t in (F.format_string(f"%.{n}e", value) for n in (14, 15, 16))]
     text = F.when(F.length(text) < 17, text).otherwise(F.coalesce(*shorter, text))
-    parts = [F.regexp_extract(text, r"^(-?)(\d+)\.(\d*?)0*(?:[Ee]([-+]?\d+))?$", i) for i in range(1, 5)]
-    sign, whole, rest, power = parts
-    digits = F.concat(whole, rest)
-    # How many of the digits stand before the decimal point.
-    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
-    size = F.length(digits)
-    number = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
-        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
-    )
-    return F.when(whole == "", text).otherwise(F.concat(sign, number))  # infinities have no digits
+
+    def parts(text: Column) -> Column:
+        return F.struct(text.alias("text"), *[
+            F.regexp_extract(text, r"^(-?)(\d+)\.(\d*?)0*(?:[Ee]([-+]?\d+))?$", i).alias(name)
+            for i, name in enumerate(["sign", "whole", "rest", "power"], 1)
+        ])
+
+    def number(p: Column) -> Column:
+        digits = F.concat(p["whole"], p["rest"])
+        # How many of the digits stand before the decimal point.
+        point = F.length(p["whole"]) + F.coalesce(p["power"].try_cast("int"), F.lit(0))
+        size = F.length(digits)
+        plain = (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
+            .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
+        )
+        return F.when(p["whole"] == "", p["text"]).otherwise(F.concat(p["sign"], plain))  # infinities have no digits
+
+    return _once(_once(text, parts), number)
 
 
 def csv_field(column: Column, kind: T.DataType) -> Column:

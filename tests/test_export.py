@@ -31,6 +31,12 @@ def test_numbers_are_short_and_read_back(spark):
         assert text == known.get(value, format(Decimal(repr(value)).normalize(), "f"))
 
 
+def test_amounts_do_not_repeat_their_own_conversion(spark):
+    # The plan of a number grew with every place that used its text, and so did the time for each value.
+    plan = spark.range(1).select(export.plain_number(F.col("id").cast("double")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") <= 4 and plan.count("format_string") <= 6
+
+
 def test_records_keep_every_value_apart(spark):
     rows = [("a,b", 1, 2.5, dt.datetime(2021, 1, 2, 3, 4, 5)), ('say "hi"\r\nbye \n', None, float("nan"), dt.datetime(2021, 1, 2, 0, 0, 0, 120000)), ("", -3, None, None), (None, 0, 0.0, None), (" é🙂 ", 7, 1e9, None)]
     df = spark.createDataFrame(rows, "`x.y` string, n int, v double, t timestamp_ntz")

@@ -28,6 +28,8 @@ EXPORT_FILES = {
     "product_category_name_translation": "product_category_name_translation.csv",
 }
 
+FILE_ROWS = 500_000
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value worked out once, however often ``use`` names it."""
@@ -89,18 +91,22 @@ def csv_records(df: DataFrame, sep: str = ",") -> DataFrame:
     return df.select(F.concat_ws(sep, *fields).alias("record"))
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", line_end: str = "\n", bom: bool = False) -> None:
-    """Write ``df`` as a new folder of headed CSV files; an empty table gives a header alone."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", line_end: str = "\n", bom: bool = False, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as a new folder of headed CSV files; an empty table gives a header alone.
+
+    Each file has ``file_rows`` records or fewer: readers that keep line breaks inside
+    quotes cannot split a file over tasks.
+    """
     names = df.sparkSession.range(1).select(*[F.lit(c).alias(f"c{i}") for i, c in enumerate(df.columns)])
     header = (BOM if bom else "") + csv_records(names, sep).first()["record"]
     records = csv_records(df, sep)
     if records.isEmpty():
         records = df.sparkSession.createDataFrame([(header,)], "record string").coalesce(1)
     else:
-        # The lower 33 bits count the rows of a task, and each task writes one file.
-        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        # The lower 33 bits count the rows of a task, which begins a new file after every ``file_rows``.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % file_rows == 0
         records = records.select(F.when(first, F.concat(F.lit(header + line_end), F.col("record"))).otherwise(F.col("record")))
-    records.write.option("lineSep", line_end).text(path)
+    records.write.option("lineSep", line_end).option("maxRecordsPerFile", file_rows).text(path)
 
 
 def write_export(tables: Mapping[str, DataFrame], folder: str, sep: str = ",") -> DataFrame:

@@ -37,6 +37,14 @@ def test_amounts_do_not_repeat_their_own_conversion(spark):
     assert plan.count("regexp_extract") <= 4 and plan.count("format_string") <= 6
 
 
+def test_long_tables_become_several_headed_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t.csv")
+    export.write_csv(spark.range(0, 25, 1, 2), path, file_rows=5)
+    files = [open(name, encoding="utf-8").read().split() for name in glob.glob(f"{path}/part-*")]
+    assert [lines[0] for lines in files] == ['"id"'] * 6 and max(map(len, files)) == 6
+    assert sorted(int(n) for lines in files for n in lines[1:]) == list(range(25))
+
+
 def test_records_keep_every_value_apart(spark):
     rows = [("a,b", 1, 2.5, dt.datetime(2021, 1, 2, 3, 4, 5)), ('say "hi"\r\nbye \n', None, float("nan"), dt.datetime(2021, 1, 2, 0, 0, 0, 120000)), ("", -3, None, None), (None, 0, 0.0, None), (" é🙂 ", 7, 1e9, None)]
     df = spark.createDataFrame(rows, "`x.y` string, n int, v double, t timestamp_ntz")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, quality, report, risk
-from marketlens.plans.marts import write_marts
+from marketlens.plans.marts import read_mart, write_marts
 from marketlens.workspace import new_run_id
 from marketlens.plans.training import train_late_model
 from marketlens.sources.catalog import load_catalog
@@ -46,15 +46,12 @@ def dashboard_refresh(spark: SparkSession, export_folder: str, out_root: str,
     health = quality.health_check(t["orders"], t["order_items"])
     health.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/health/run={run_id}")
 
-    features = risk.impute_features(risk.delivery_features(
-        t["orders"], t["order_items"], t["sellers"], t["products"], t["customers"]
-    ))
+    # The marts hold the joined rows and the ranked customers; nothing is joined or ranked again.
+    features = risk.impute_features(read_mart(spark, f"{out_root}/marts", "delivery_features"))
     training = train_late_model(spark, features, f"{out_root}/model")
 
     kpi = report.kpis(t["orders"], t["order_items"], t["order_reviews"], features)
-    tiers = customers.tier_summary(
-        customers.spend_tiers(customers.customer_spend(t["customers"], t["orders"], t["order_items"]))
-    )
+    tiers = customers.tier_summary(read_mart(spark, f"{out_root}/marts", "spend_tiers"))
     summary_path = f"{out_root}/summary/run={run_id}"
     report.summary_facts(kpi, tiers, training).coalesce(1).write.mode("errorifexists").parquet(summary_path)
     return spark.read.parquet(summary_path)

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlens.llm import repeated_text
-from marketlens.llm import quality
+from marketlens.llm import quality, repeated_text
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ import pytest
 
 from marketlens.plans import report
 from marketlens.plans.customers import TIER_SUMMARY_SQL
+from marketlens.operators import risk
 from marketlens.plans.refresh import dashboard_refresh
 from marketlens.sources.export import write_export
 from marketlens.sources.tables import ParquetCatalog
@@ -38,3 +39,11 @@ def test_summary_when_training_is_refused(spark, small, scratch_dir):
     row = report.summary_facts(spark, scratch_dir).first()
     assert row["model_status"] == "single_class" and row["baseline_accuracy"] is row["recall_late"] is row["late_rate"] is None
     assert row["total_orders"] == orders.where("order_delivered_customer_date is null").select("order_id").distinct().count()
+
+
+def test_refresh_joins_the_features_once(spark, small, scratch_dir, monkeypatch):
+    joins, join = [], risk.delivery_features
+    monkeypatch.setattr(risk, "delivery_features", lambda *tables: joins.append(1) or join(*tables))
+    write_export(ParquetCatalog(spark, small), os.path.join(scratch_dir, "export"))
+    dashboard_refresh(spark, os.path.join(scratch_dir, "export"), os.path.join(scratch_dir, "out"))
+    assert len(joins) == 1

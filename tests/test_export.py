@@ -33,7 +33,7 @@ def test_numbers_are_short_and_read_back(spark):
 
 def test_amounts_do_not_repeat_their_own_conversion(spark):
     # The plan of a number grew with every place that used its text, and so did the time for each value.
-    plan = spark.range(1).select(export.plain_number(F.col("id").cast("double")))._jdf.queryExecution().optimizedPlan().toString()
+    plan = spark.range(1).select(export.plain_number(F.col("id").cast("double")).alias("n"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract") <= 4 and plan.count("format_string") <= 6
 
 

@@ -21,12 +21,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import in_small_batches, whole_row
+from marketlens.llm.storage import in_small_batches, stored, whole_row
 from marketlens.llm.text import SPACES, binary_parts, flat_bytes, text_slices, word_spans
 
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
-SAMPLE_DOCS = 50_000
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 SLICE = 3 << 20
@@ -95,7 +94,6 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def _labelled_sample(docs: DataFrame, sample_docs: int) -> DataFrame:
     """About ``sample_docs`` rows with a language and a text, with equal room for every language."""
-    docs = docs.where("lang is not null and text is not null")
     sizes = dict(docs.groupBy("lang").count().collect())
     rates = [F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, 1_000_000 * sample_docs // (len(sizes) * n)))]
     if sum(sizes.values()) <= sample_docs:
@@ -103,14 +101,16 @@ def _labelled_sample(docs: DataFrame, sample_docs: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.create_map(*rates)[F.col("lang")])
 
 
-def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a language are left out.
+def fit_language_model(labelled: DataFrame, sample_docs: int | None = None) -> LanguageModel:
+    """Learn from all rows with a ``text`` and a ``lang``.
 
-    Learns from about ``sample_docs`` documents, chosen by a hash of their id, or from
-    all if there are fewer. Rare languages are learned from all their documents. The
-    result's size depends on the number of languages only.
+    For a quick trial, ``sample_docs`` says from about how many documents to learn instead,
+    chosen by a hash of their ``doc_id``; rare languages are still learned from all of theirs.
+    The result's size depends on the number of languages only.
     """
-    labelled = _labelled_sample(labelled, sample_docs)
+    labelled = labelled.where("lang is not null and text is not null")
+    if sample_docs is not None:
+        labelled = _labelled_sample(labelled, sample_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -223,31 +223,23 @@ def identify_language(text: Column, model: LanguageModel, penalty: float = SWITC
     return identify(text)
 
 
-def lowest_fits(labelled: DataFrame, model: LanguageModel, sample_docs: int = SAMPLE_DOCS) -> dict[str, float]:
-    """Per language, the fit that hardly any long text labelled with it falls below."""
+def language_fit(text: Column, model: LanguageModel) -> Column:
+    """(lang_pred, score, fit, triples): as ``identify_language``, with the text's fit and the letter triples behind it."""
 
-    @F.arrow_udf("double")
-    def fit(texts: pa.Array) -> pa.Array:
-        return pa.array(_identified(texts, model, SWITCH_PENALTY)[2])
+    @F.arrow_udf("lang_pred string, score double, fit double, triples double")
+    def judge(texts: pa.Array) -> pa.Array:
+        lang, *figures = _identified(texts, model, SWITCH_PENALTY)
+        return pa.StructArray.from_arrays(
+            [pa.array(lang, pa.string()), *map(pa.array, figures)], ["lang_pred", "score", "fit", "triples"]
+        )
 
-    fits = in_small_batches(_labelled_sample(labelled, sample_docs)).select("lang", fit("text").alias("fit")).where("fit < 0")
-    rows = fits.groupBy("lang").agg(F.avg("fit"), F.stddev_pop("fit")).collect()
-    return {lang: mean - FIT_DEVIATIONS * max(spread, LEAST_DEVIATION) for lang, mean, spread in rows}
+    return judge(text)
 
 
-def in_known_language(text: Column, model: LanguageModel, lowest: dict[str, float], min_score: float) -> Column:
-    """Whether one language makes up ``min_score`` of a text and the text fits it.
-
-    Short texts may fit worse, since they vary more.
-    """
-
-    @F.arrow_udf("boolean")
-    def known(texts: pa.Array) -> pa.Array:
-        lang, score, fit, triples = _identified(texts, model, SWITCH_PENALTY)
-        least = np.array([lowest.get(x, np.inf) for x in lang], float) - FIT_SLACK / np.sqrt(np.maximum(triples, 1))
-        return pa.array((lang != UNDETERMINED) & (score >= min_score) & (fit >= least))
-
-    return known(text)
+def lowest_fits(fits: DataFrame) -> DataFrame:
+    """Per ``lang``, the fit that hardly any long text labelled with it falls below, from the ``fit`` of all texts."""
+    spread = F.greatest(F.stddev_pop("fit"), F.lit(LEAST_DEVIATION))
+    return fits.where("lang is not null and fit < 0").groupBy("lang").agg((F.avg("fit") - FIT_DEVIATIONS * spread).alias("lowest"))
 
 
 def language_spans(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
@@ -290,12 +282,19 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """Documents that fit a language which makes up at least ``min_score`` of them, with all their columns.
 
-    Learns from the table's own ``lang`` column, which must exist. If no row has a language, nothing
+    Learns from all documents that the table's own ``lang`` column names a language for; the column
+    must exist. Short texts may fit worse, since they vary more. If no row has a language, nothing
     can be judged and all documents stay.
     """
-    labelled = docs.select("doc_id", "text", "lang")
-    model = fit_language_model(labelled)
+    model = fit_language_model(docs)
     if not model.languages:
         return docs
-    known = in_known_language(F.col("text"), model, lowest_fits(labelled, model), min_score)
-    return docs.select(whole_row(docs).alias("doc"), known.alias("known")).where("known").select("doc.*")
+    # The limits come from the fits of all texts, which take long to work out, so these are kept.
+    judged = stored(
+        in_small_batches(docs).select(whole_row(docs).alias("doc"), language_fit(F.col("text"), model).alias("found")), "language-fits"
+    )
+    lowest = lowest_fits(judged.select("doc.lang", "found.fit"))
+    least = F.col("lowest") - FIT_SLACK / F.sqrt(F.greatest("found.triples", F.lit(1.0)))
+    known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score) & (F.col("found.fit") >= least)
+    # One row per language.
+    return judged.join(F.broadcast(lowest), F.col("found.lang_pred") == F.col("lang")).where(known).select("doc.*")

@@ -217,6 +217,14 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     assert "de" in language.fit_language_model(rare, sample_docs=4).languages
 
 
+def test_languages_are_learned_from_every_document(spark):
+    # Made-up texts of one letter, so that each document adds one triple.
+    table = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', 'b') AS text", "'xx' AS lang")
+    model = language.fit_language_model(table)
+    counts = np.sort(np.exp(model.triples[:, 0]))[::-1] * (60_000 + language.SLOTS / 2)
+    assert counts[:3] == pytest.approx([40_000.5, 20_000.5, 0.5], rel=1e-5)
+
+
 def test_best_labels_equal_an_exhaustive_search():
     scores = np.random.default_rng(1).normal(0, 3, (7, 3)).astype(np.float32)
     labels = language.best_labels(scores, np.array([0, 7]), 2.0)

@@ -18,6 +18,7 @@ cost many times the corpus, so the job narrows the search first:
 
 Runs and spans travel as packed arrays, one row for many of them. In the first
 step a map task looks for anchors that repeat within it and marks them there.
+Documents meet their runs and spans in joins; their texts are exchanged compressed.
 """
 
 from __future__ import annotations
@@ -41,6 +42,32 @@ MAX_WINDOWS = 512
 FLUSH_BYTES = 12 << 20
 COMPARED_BYTES = 2 << 20
 BUCKET_BYTES = 5 << 18
+ANCHOR_BYTES = 3
+MAX_SHRINK = 8
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Every text as a Zstandard frame after a ``z``, or as it is after a ``t``.
+
+    Texts that shrink to less than an eighth stay as they are, so that a batch of
+    bounded size holds a bounded amount of text.
+    """
+    pack = zstandard.ZstdCompressor(level=1).compress
+    rows = []
+    for text in texts.cast(pa.large_binary()):
+        whole = text.as_py()
+        frame = pack(whole or b"")
+        small = len(frame) < len(whole or b"") <= MAX_SHRINK * len(frame)
+        rows.append(None if whole is None else b"z" + frame if small else b"t" + whole)
+    return pa.array(rows, pa.binary())
+
+
+def _whole_texts(compressed: pa.Array) -> Iterator[bytes | None]:
+    """The texts that ``_compressed`` was given, one at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for row in compressed:
+        sent = row.as_py()
+        yield sent and (unpack(sent[1:]) if sent[:1] == b"z" else sent[1:])
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,6 +115,15 @@ def _pack(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
+def _pack_anchors(anchors: np.ndarray) -> bytes:
+    """The low 24 bits. A bucket holds some 70,000 runs, so few differ in all but these; step 2 compares the text."""
+    return _pack(anchors & np.uint64(0xFFFFFF), "<u4")[:ANCHOR_BYTES * len(anchors)]
+
+
+def _unpack_anchors(packed: bytes) -> np.ndarray:
+    return _unpack(packed + bytes(len(packed) // ANCHOR_BYTES), "<u4")
+
+
 def _unpack(packed: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.frombuffer(packed, np.uint8).reshape(width, -1).T.copy().reshape(-1).view(kind)
@@ -111,7 +147,7 @@ def _packed_runs(bucket: int, known: bool, docs, starts, counts, anchors) -> dic
     steps = np.diff(docs, prepend=0)
     return {
         "bucket": bucket, "known": known, "docs": _pack(steps, "<i8"), "starts": _pack(starts, "<u4"),
-        "counts": _pack(counts, "<u2"), "anchors": _pack(anchors, "<u4"),
+        "counts": _pack(counts, "<u2"), "anchors": _pack_anchors(anchors),
     }
 
 
@@ -142,7 +178,7 @@ def _send_runs(buckets: int, length: int):
             picked = picked[np.lexsort((starts[picked], docs[picked], bucket[picked]))]
             cuts = np.searchsorted(bucket[picked], np.arange(buckets + 1))
             rows += [
-                _packed_runs(b, flag, docs[p], starts[p], counts[p], anchors[p] & np.uint64(0xFFFFFFFF))
+                _packed_runs(b, flag, docs[p], starts[p], counts[p], anchors[p])
                 for b in range(buckets) if len(p := picked[cuts[b]:cuts[b + 1]])
             ]
         return _rows(rows, _PACKED_TYPES)
@@ -191,7 +227,7 @@ def _flag_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = np.concatenate([np.cumsum(_unpack(r["docs"], "<i8")) for r in rows])
         starts = np.concatenate([_unpack(r["starts"], "<u4") for r in rows])
         counts = np.concatenate([_unpack(r["counts"], "<u2") for r in rows])
-        anchors = np.concatenate([_unpack(r["anchors"], "<u4") for r in rows])
+        anchors = np.concatenate([_unpack_anchors(r["anchors"]) for r in rows])
         known = np.concatenate([np.full(len(r["starts"]) // 4, r["known"]) for r in rows])
         order, shared, _ = _shared_anchors(docs, anchors)
         order = order[shared | known[order]]
@@ -231,7 +267,7 @@ def _spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     if len(step):
         step[0] = starts[0]
         step[ends[:-1]] = starts[1:] - (starts[:-1] + sizes[:-1]) + 1
-    return data[np.cumsum(step)]
+    return data[np.cumsum(step, out=step)]
 
 
 def _later_copies(docs: np.ndarray, text: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -253,7 +289,7 @@ def _later_copies(docs: np.ndarray, text: np.ndarray, begin: np.ndarray, sizes:
 def _send_contexts(length: int, ids_at: int, texts_at: int):
     """Map side of step 2: the text around flagged runs, by anchor bucket.
 
-    Ids and texts stand in the given columns, the flagged runs in the last one.
+    Ids and compressed texts stand in the given columns, the flagged runs in the last one.
     Copies of an earlier document's run go without their text.
     """
 
@@ -294,7 +330,8 @@ def _send_contexts(length: int, ids_at: int, texts_at: int):
         parts, size = [], 0
         for batch in batches:
             ids, flags = batch.column(ids_at).fill_null(0).to_numpy(), batch.column(batch.num_columns - 1)
-            for start, stop, data, offsets in text_slices(batch.column(texts_at), FLUSH_BYTES // 2):
+            texts = pa.array(_whole_texts(batch.column(texts_at)), pa.large_binary())
+            for start, stop, data, offsets in text_slices(texts):
                 found = contexts(ids[start:stop], data, offsets, flags[start:stop].to_pylist())
                 if found:
                     parts.append(found)
@@ -379,8 +416,8 @@ def merged_spans(found: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """The input rows as columns ``c0``, ``c1`` and so on, with ``_repeats``: packed
-    spans that earlier documents hold, or null.
+    """The input rows as columns ``c0``, ``c1`` and so on, their texts compressed, with
+    ``_repeats``: packed spans that earlier documents hold, or null.
     """
     spark = docs.sparkSession
     parts = shuffle_parts(spark)
@@ -399,15 +436,16 @@ def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
         .mapInArrow(_flag_runs, FLAGGED)
         .groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "starts", "counts")).alias("flags"))
     )
+    sent = plain.withColumn(f"c{texts_at}", F.arrow_udf(_compressed, "binary")(f"c{texts_at}"))
     found = (
         # Joined with all columns, like the result below, so that Spark shuffles the texts once for both.
-        plain.join(flagged.hint("shuffle_hash"), key, "left")
+        sent.join(flagged.hint("shuffle_hash"), key, "left")
         .mapInArrow(_send_contexts(length, ids_at, texts_at), CONTEXTS)
         .repartition(parts, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_find_covered(length), COVERED)
         .groupBy("doc_id").agg(F.collect_list(F.struct("starts", "ends")).alias("_repeats"))
     )
-    return plain.join(found.hint("shuffle_hash"), key, "left").drop("doc_id")
+    return sent.join(found.hint("shuffle_hash"), key, "left").drop("doc_id")
 
 
 def _cut(text: bytes, found: list[dict] | None) -> tuple[bytes, int, int]:
@@ -431,8 +469,8 @@ def repeat_summary(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def summary(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts.cast(pa.large_binary()), repeats):
-            whole = text.as_py() or b""
+        for text, found in zip(_whole_texts(texts), repeats):
+            whole = text or b""
             kept, removed, spans = _cut(whole, found.as_py())
             rows.append((len(whole), removed, spans, hashlib.sha256(kept).hexdigest()))
         columns = list(zip(*rows)) or [[], [], [], []]
@@ -456,8 +494,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     @F.arrow_udf("string")
     def rest(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         cut = []
-        for text, found in zip(texts.cast(pa.large_binary()), repeats):
-            whole = text.as_py()
+        for whole, found in zip(_whole_texts(texts), repeats):
             cut.append(None if whole is None else _cut(whole, found.as_py())[0].decode("utf-8", "ignore"))
         return pa.array(cut, pa.string())
 

@@ -47,10 +47,13 @@ def open_folder(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and return the table read from it."""
+    """Write ``df`` to a new shared folder and return the table read from it.
+
+    Zstandard takes about two thirds of the space that Spark's usual compression needs for text.
+    """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 

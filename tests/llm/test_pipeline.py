@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm import quality, repeated_text
+from marketlens.llm.storage import stored
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,13 @@ def test_quality_profiles_know_every_common_word(spark):
     # Made-up texts: each of ten words stands in exactly a tenth of the documents.
     docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('w', id % 10) AS text", "'xx' AS lang")
     assert quality.language_profiles(docs).words.width == 10
+
+
+def test_documents_take_little_room_between_steps(spark):
+    # Made-up texts of hexadecimal digits: half a byte of content in every byte.
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.concat(*[F.sha2(F.concat("id", F.lit(f" {i}")), 256) for i in range(30)]).alias("text"))
+    size = docs.agg(F.sum(F.length("text"))).first()[0]
+    exchanged = repeated_text._with_repeats(docs, 50).agg(F.sum(F.octet_length("c1"))).first()[0]
+    assert exchanged < 0.65 * size
+    files = [re.sub("^file:/+", "/", f) for f in stored(docs, "made-up").inputFiles()]
+    assert sum(os.path.getsize(f) for f in files) < 0.65 * size
